@@ -102,3 +102,17 @@ def is_junk_header(cut: Column) -> Column:
 def snake_name(canonical: Column) -> Column:
     """Observation column name: lower case, spaces as underscores."""
     return F.replace(F.lower(canonical), F.lit(" "), F.lit("_"))
+
+
+def explode_carrying(df, items: str, alias: str, keep: list[str], per_row: dict[str, Column]):
+    """Explode array column ``items`` into rows named ``alias``, carrying values
+    computed once per input row (``per_row``) to every output row.
+
+    The per-row values travel inside the generator's input, so the optimizer
+    cannot move them above the explode, where they would be re-evaluated for
+    every output row (a per-file statistic would then cost lines squared).
+    """
+    meta = F.struct(*[v.alias(k) for k, v in per_row.items()])
+    zipped = F.arrays_zip(F.col(items).alias("item"), F.array_repeat(meta, F.size(items)).alias("meta"))
+    out = df.select(*keep, F.explode(zipped).alias("_z"))
+    return out.select(*keep, F.col("_z.item").alias(alias), *[F.col(f"_z.meta.{k}").alias(k) for k in per_row])

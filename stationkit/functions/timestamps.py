@@ -32,37 +32,32 @@ def in_first_half_hour(ts: Column | str, max_offset_minutes: int = HOURLY_MAX_OF
     return t <= F.date_trunc("hour", t) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(max_offset_minutes))
 
 
-# Timestamp layouts tried in order.  Text with an offset is converted to UTC;
-# text without one gets " +0000" appended first, so it is read as UTC whatever
-# the session zone.  Dates are month first.
-OFFSET_PATTERNS: tuple[str, ...] = (
-    "M/d/yyyy H:mm:ss Z",
-    "M/d/yyyy H:mm Z",
-    "yyyy-MM-dd H:mm:ss Z",
-    "yyyy-MM-dd H:mm Z",
-    "yyyy-MM-dd'T'H:mm:ss Z",
-    "yyyy-MM-dd'T'H:mm Z",
-    "M/d/yyyy H:mm:ssZ",
-    "yyyy-MM-dd H:mm:ssZ",
-    "yyyy-MM-dd H:mm:ssXXX",
-    "yyyy-MM-dd'T'H:mm:ssXXX",
-)
-NAIVE_PATTERNS: tuple[str, ...] = (
-    "yyyy-MM-dd H:mm:ss",
-    "yyyy-MM-dd H:mm",
-    "yyyy-MM-dd'T'H:mm:ss",
-    "yyyy-MM-dd'T'H:mm",
-    "M/d/yyyy H:mm:ss",
-    "M/d/yyyy H:mm",
-    "yyyy-MM-dd",
-    "M/d/yyyy",
-)
-
-
 def parse_utc(text: Column | str) -> Column:
-    """Parse timestamp text to a UTC instant; unparseable or empty text gives NULL."""
+    """Parse timestamp text to a UTC instant; unparseable or empty text gives NULL.
+
+    Accepted: month-first dates (``07/01/2023``) or ISO dates (``2023-07-01``,
+    optionally with ``T``), a time with or without seconds, and an optional UTC
+    offset (``-0300``, ``-03:00``, ``Z``).  Text with an offset is converted to
+    UTC; text without one is taken as UTC, whatever the session zone.  The text's
+    shape picks one pattern, so each value is parsed once.
+    """
     t = F.trim(_col(text))
-    with_offset = [F.try_to_timestamp(t, F.lit(p)) for p in OFFSET_PATTERNS]
-    as_utc = F.concat(t, F.lit(" +0000"))
-    naive = [F.try_to_timestamp(as_utc, F.lit(p + " Z")) for p in NAIVE_PATTERNS]
-    return F.when(F.length(t) > 0, F.coalesce(*with_offset, *naive))
+    t = F.regexp_replace(t, r"^(\d{4}-\d{1,2}-\d{1,2})T", "$1 ")
+    t = F.regexp_replace(t, r"(\d)Z$", "$1 +0000")
+    t = F.regexp_replace(t, r"([+-]\d{2}):(\d{2})$", "$1$2")
+    t = F.regexp_replace(t, r"(:\d{2})\s*([+-]\d{4})$", "$1 $2")
+    full = F.when(t.rlike(r" [+-]\d{4}$"), t).otherwise(F.concat(t, F.lit(" +0000")))
+    us = full.rlike(r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}")
+    iso = full.rlike(r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}")
+    secs = full.rlike(r"^\S+ \d{1,2}:\d{2}:\d{2} [+-]\d{4}$")
+    mins = full.rlike(r"^\S+ \d{1,2}:\d{2} [+-]\d{4}$")
+
+    def p(fmt: str) -> Column:
+        return F.try_to_timestamp(full, F.lit(fmt))
+
+    return (
+        F.when(us & secs, p("M/d/yyyy H:mm:ss Z"))
+        .when(us & mins, p("M/d/yyyy H:mm Z"))
+        .when(iso & secs, p("yyyy-M-d H:mm:ss Z"))
+        .when(iso & mins, p("yyyy-M-d H:mm Z"))
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationkit.functions.text import canonical_header, cut_header, is_junk_header, is_missing
+from stationkit.functions.text import canonical_header, cut_header, explode_carrying, is_junk_header, is_missing
 from stationkit.sources.logger_files import time_text
 
 
@@ -30,10 +30,10 @@ def harmonize_files(parsed: DataFrame) -> DataFrame:
         varies = F.coalesce(F.array_min(cells) < F.array_max(cells), F.lit(False))
         return first & ~is_junk_header(cut_header(h)) & varies
 
-    d = d.withColumn("_keep", F.transform("hdr", keep))
-    kept_names = F.filter(F.transform("_names", lambda n, i: F.when(F.get(F.col("_keep"), i), n)), lambda n: n.isNotNull())
+    keep_mask = F.transform("hdr", keep)
+    kept_names = F.filter(F.transform("_names", lambda n, i: F.when(F.get(keep_mask, i), n)), lambda n: n.isNotNull())
     all_names = [r[0] for r in d.select(F.explode(kept_names)).distinct().orderBy(1).collect()]
-    rows = d.select("file_id", "station", "canon", "_names", "_keep", F.explode("loaded").alias("x"))
+    rows = explode_carrying(d, "loaded", "x", ["file_id", "station", "canon", "_names"], {"_keep": keep_mask})
     tt = time_text()
 
     def cell(name: str):

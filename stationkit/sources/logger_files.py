@@ -18,6 +18,7 @@ from stationkit.functions.text import (
     cut_header,
     decoded_text,
     encoding_name,
+    explode_carrying,
     is_blank,
     is_junk_header,
     is_missing,
@@ -199,7 +200,7 @@ def canonical_observations(parsed: DataFrame, measures=MEASURES, with_time_text:
         pos = F.array_position(F.col("canon"), F.lit(m))
         cells = F.filter(F.transform("loaded", lambda x: F.get(x["f"], (pos - 1).cast("int"))), lambda c: ~is_missing(c))
         varies[f"_v_{m}"] = (pos > 0) & F.coalesce(F.array_min(cells) < F.array_max(cells), F.lit(False))
-    d = parsed.select("file_id", "station", "canon", *[v.alias(k) for k, v in varies.items()], F.explode("loaded").alias("x"))
+    d = explode_carrying(parsed, "loaded", "x", ["file_id", "station", "canon"], varies)
     tt = time_text()
     cols = [
         "file_id",
