@@ -32,8 +32,8 @@ def refresh_hourly(spark: SparkSession, readings: DataFrame, table_path: str, st
     """Overwrite the touched hours in the stored hourly table and record the landing
     time covered, so the next run starts from there.  Returns the refreshed rows.
 
-    The stored table is partitioned by UTC day; only the days holding a touched hour
-    are rewritten.
+    The stored table is partitioned by UTC month; only the months holding a touched
+    hour are rewritten.
     """
     since = read_mark(spark, state_path)
     upto = readings.agg(F.max("received_at")).first()[0]
@@ -41,13 +41,13 @@ def refresh_hourly(spark: SparkSession, readings: DataFrame, table_path: str, st
         fresh = hourly_rollup(readings)
     else:
         fresh = touched_hours(readings, since)
-    fresh = fresh.withColumn("day", F.to_date("datetime_utc"))
+    fresh = fresh.withColumn("_month", F.date_format("datetime_utc", "yyyy-MM"))
     if stored.exists(spark, table_path):
-        stored.merge_latest(spark, table_path, fresh.withColumn("_v", F.lit(1)), ["station", "datetime_utc"], ["_v"], "day")
+        stored.merge_latest(spark, table_path, fresh.withColumn("_v", F.lit(1)), ["station", "datetime_utc"], ["_v"], "_month")
     else:
-        fresh.withColumn("_v", F.lit(1)).write.partitionBy("day").parquet(table_path)
+        fresh.withColumn("_v", F.lit(1)).write.partitionBy("_month").parquet(table_path)
     write_mark(spark, state_path, upto)
-    return fresh.drop("day")
+    return fresh.drop("_month")
 
 
 def read_mark(spark: SparkSession, state_path: str) -> datetime | None:
