@@ -41,13 +41,14 @@ def refresh_hourly(spark: SparkSession, readings: DataFrame, table_path: str, st
         fresh = hourly_rollup(readings)
     else:
         fresh = touched_hours(readings, since)
-    fresh = fresh.withColumn("_month", F.date_format("datetime_utc", "yyyy-MM"))
+    # Rows carry the landing time they cover, so a refreshed hour beats its stored copy.
+    fresh = fresh.withColumns({"_month": F.date_format("datetime_utc", "yyyy-MM"), "_covered": F.lit(upto)})
     if stored.exists(spark, table_path):
-        stored.merge_latest(spark, table_path, fresh.withColumn("_v", F.lit(1)), ["station", "datetime_utc"], ["_v"], "_month")
+        stored.merge_latest(spark, table_path, fresh, ["station", "datetime_utc"], ["_covered"], "_month")
     else:
-        fresh.withColumn("_v", F.lit(1)).write.partitionBy("_month").parquet(table_path)
+        fresh.write.partitionBy("_month").parquet(table_path)
     write_mark(spark, state_path, upto)
-    return fresh.drop("_month")
+    return fresh.drop("_month", "_covered")
 
 
 def read_mark(spark: SparkSession, state_path: str) -> datetime | None:
