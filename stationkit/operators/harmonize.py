@@ -1,50 +1,105 @@
-"""Harmonise logger files into one open schema (canonical headers, junk dropped)."""
+"""Harmonise logger and archive files into one open schema of text columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationkit.config import LIGHT_DROP_PARTS
 from stationkit.functions.text import canonical_header, cut_header, explode_carrying, is_junk_header, is_missing
+from stationkit.functions.timestamps import parse_utc
 from stationkit.sources.logger_files import time_text
 
+# Header names that hold the timestamp; they are parsed into datetime_utc and not kept.
+TIME_NAMES = ("Date", "Time", "Date/Time", "Datetime_UTC", "Datetime_Utc")
 
-def harmonize_files(parsed: DataFrame) -> DataFrame:
-    """One row per loaded line with ``file_id``, ``line_no``, ``station``,
-    ``datetime_utc`` and one text column per canonical header seen in any file.
-
-    Per file, a header position is kept when it is the leftmost of its canonical
-    name, not junk (serial, battery), and holds at least two distinct non-missing
-    texts (a file's constant columns are dropped).  Missing-value tokens become
-    NULL.  The set of canonical names is one small aggregate collected to fix the
-    output schema; lines themselves never leave the executors.
-    """
-    from stationkit.functions.timestamps import parse_utc
 
-    names = F.transform("hdr", lambda h: canonical_header(cut_header(h)))
-    d = parsed.withColumn("_names", names)
+def open_rows(
+    parsed: DataFrame,
+    rows_col: str,
+    name_of: Callable[[Column], Column],
+    keep_column: Callable[[Column, Column, Column], Column],
+    keys: Sequence[str],
+    time: Column,
+) -> DataFrame:
+    """One row per loaded line of each parsed logger file, with one text column per
+    kept header name.
+
+    ``name_of(raw_header)`` names each header position; ``keep_column(name, raw,
+    cells)`` decides per file and position whether its values are kept.  Of equal
+    names the leftmost position wins.  Missing-value tokens become NULL.  The set
+    of header names is a small distinct list collected to fix the schema; names
+    differing only by case share one spelling.  Lines never leave the executors.
+    """
+    raw_names = parsed.select(F.explode(F.transform("hdr", name_of))).distinct().collect()
+    # Spark resolves names without regard to case, so case variants share one spelling.
+    spelling: dict[str, str] = {}
+    for (n,) in sorted(raw_names, key=lambda r: r[0] or ""):
+        if n is not None:
+            spelling.setdefault(n.lower(), n)
+    lookup = F.create_map(*[F.lit(x) for kv in spelling.items() for x in kv]) if spelling else F.create_map().cast("map<string,string>")
+    d = parsed.withColumn("_names", F.transform("hdr", lambda h: F.element_at(lookup, F.lower(name_of(h)))))
 
     def keep(h, i):
-        cells = F.filter(F.transform("loaded", lambda x: F.get(x["f"], i)), lambda c: ~is_missing(c))
+        cells = F.filter(F.transform(rows_col, lambda x: F.get(x["f"], i)), lambda c: ~is_missing(c))
         first = F.array_position(F.col("_names"), F.get(F.col("_names"), i)) == i + 1
-        varies = F.coalesce(F.array_min(cells) < F.array_max(cells), F.lit(False))
-        return first & ~is_junk_header(cut_header(h)) & varies
+        return first & keep_column(F.get(F.col("_names"), i), h, cells)
 
     keep_mask = F.transform("hdr", keep)
-    kept_names = F.filter(F.transform("_names", lambda n, i: F.when(F.get(keep_mask, i), n)), lambda n: n.isNotNull())
-    all_names = [r[0] for r in d.select(F.explode(kept_names)).distinct().orderBy(1).collect()]
-    rows = explode_carrying(d, "loaded", "x", ["file_id", "station", "canon", "_names"], {"_keep": keep_mask})
-    tt = time_text()
+    kept = F.filter(F.transform("_names", lambda n, i: F.when(F.get(keep_mask, i), n)), lambda n: n.isNotNull())
+    names = [r[0] for r in d.select(F.explode(kept)).distinct().orderBy(1).collect()]
+    rows = explode_carrying(d, rows_col, "x", [*keys, "canon", "_names"], {"_keep": keep_mask})
+    cells = F.col("x.f")
 
-    def cell(name: str):
-        pos = F.array_position(F.col("_names"), F.lit(name))
-        v = F.get(F.col("x.f"), (pos - 1).cast("int"))
-        return F.when((pos > 0) & F.get(F.col("_keep"), (pos - 1).cast("int")) & ~is_missing(v), v)
+    def cell(name: str) -> Column:
+        pos = (F.array_position(F.col("_names"), F.lit(name)) - 1).cast("int")
+        v = F.get(cells, pos)
+        return F.when((pos >= 0) & F.get(F.col("_keep"), pos) & ~is_missing(v), v)
 
     return rows.select(
-        "file_id",
-        F.col("x.line_no").alias("line_no"),
-        "station",
-        F.when(F.length(tt) > 0, parse_utc(tt)).alias("datetime_utc"),
-        *[cell(n).alias(n) for n in all_names if n not in ("station",)],
+        *keys, F.col("x.line_no").alias("line_no"), time.alias("datetime_utc"), *[cell(n).alias(n) for n in names if n not in keys]
+    )
+
+
+def _varies(cells: Column) -> Column:
+    return F.coalesce(F.array_min(cells) < F.array_max(cells), F.lit(False))
+
+
+def harmonize_files(parsed: DataFrame) -> DataFrame:
+    """Logger lines in one open schema: canonical header names, junk columns (serial,
+    battery) and a file's constant columns dropped, station tagged, unknown columns
+    kept as text, the timestamp parsed to ``datetime_utc``."""
+    tt = time_text()
+    return open_rows(
+        parsed,
+        "loaded",
+        lambda h: canonical_header(cut_header(h)),
+        lambda name, h, cells: ~is_junk_header(cut_header(h)) & _varies(cells),
+        ["file_id", "station"],
+        F.when(F.length(tt) > 0, parse_utc(tt)),
+    )
+
+
+def light_drop(name: Column, parts: Sequence[str] = LIGHT_DROP_PARTS) -> Column:
+    """True for header names the light cleaning drops (by substring, any case)."""
+    low = F.lower(name)
+    cond = F.lit(False)
+    for p in parts:
+        cond = cond | low.contains(p)
+    return cond
+
+
+def light_logger_rows(parsed: DataFrame) -> DataFrame:
+    """Logger lines with headers cut (units and serials removed, no aliases), unwanted
+    columns and timestamp parts dropped, and the timestamp parsed."""
+    tt = time_text()
+    return open_rows(
+        parsed,
+        "loaded",
+        cut_header,
+        lambda name, h, cells: ~light_drop(name) & ~name.isin(*TIME_NAMES),
+        ["file_id", "station"],
+        F.when(F.length(tt) > 0, parse_utc(tt)),
     )
