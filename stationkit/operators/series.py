@@ -11,7 +11,7 @@ the rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,14 +41,16 @@ def add_positions(
     """Add ``_chunk`` and ``_pos``, the 1-based position of the row in its key's series.
 
     Positions are a row number inside (key, chunk) plus the row count of the
-    key's earlier chunks, summed over the small per-chunk count table.
+    key's earlier chunks.  The counts come from a plain aggregate of the input
+    (not of the windowed rows), and the small offset table is joined back on
+    (key, chunk), which keeps the windowed side's partitioning and order.
     """
     d = with_chunk(df, order[0], unit)
     local = F.row_number().over(Window.partitionBy(*key, CHUNK).orderBy(*order))
-    d = d.withColumn("_lpos", local)
     counts = d.groupBy(*key, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*key, CHUNK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    d = d.withColumn("_lpos", local)
     return d.join(offsets, [*key, CHUNK]).withColumn(POS, F.col("_off") + F.col("_lpos")).drop("_off", "_lpos")
 
 
@@ -57,22 +59,28 @@ def nearest_anchors(
     key: Sequence[str],
     order: Sequence[str],
     anchors: Mapping[str, Column],
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """For each named anchor expression, add ``<name>_prev`` and ``<name>_next``: the
     anchor value of the nearest earlier and later row where it is not NULL.
 
-    Anchor expressions should be structs whose first field is ``_pos``, so the
-    per-chunk ``max``/``min`` pick the last and first anchor of a chunk.  ``df``
-    must carry ``_chunk`` (see :func:`add_positions`).
+    Anchor expressions should be structs whose first field is ``_pos``, so ``max``
+    and ``min`` pick a chunk's last and first anchor.  ``df`` must carry
+    ``_chunk`` (see :func:`add_positions`).  One windowed pass computes the
+    in-chunk neighbours; each chunk's first and last anchor is a group-by over
+    the same rows.  If ``materialize`` is given, the pass is written once and both
+    the rows and the per-chunk summary read it, so it is never computed twice.
     """
     tmp = {n: f"_a_{i}" for i, n in enumerate(anchors)}
     d = df.withColumns({tmp[n]: e for n, e in anchors.items()})
     part = [*key, CHUNK]
-    inside = {}
-    for n, a in tmp.items():
-        inside[f"_pi_{a}"] = F.expr(f"lag({_q(a)}) IGNORE NULLS {_over(part, order)}")
-        inside[f"_ni_{a}"] = F.expr(f"lead({_q(a)}) IGNORE NULLS {_over(part, order)}")
-    d = d.withColumns(inside)
+    cols = {}
+    for a in tmp.values():
+        cols[f"_pi_{a}"] = F.expr(f"lag({_q(a)}) IGNORE NULLS {_over(part, order)}")
+        cols[f"_ni_{a}"] = F.expr(f"lead({_q(a)}) IGNORE NULLS {_over(part, order)}")
+    d = d.withColumns(cols)
+    if materialize is not None:
+        d = materialize(d)
     summary = d.groupBy(*part).agg(
         *[F.max(a).alias(f"_cl_{a}") for a in tmp.values()],
         *[F.min(a).alias(f"_cf_{a}") for a in tmp.values()],
@@ -82,12 +90,12 @@ def nearest_anchors(
         *[F.expr(f"lag({_q('_cl_' + a)}) IGNORE NULLS {_over(key, [CHUNK])}").alias(f"_pc_{a}") for a in tmp.values()],
         *[F.expr(f"lead({_q('_cf_' + a)}) IGNORE NULLS {_over(key, [CHUNK])}").alias(f"_nc_{a}") for a in tmp.values()],
     )
-    d = d.join(across, part, "left")
+    d = d.drop(*tmp.values()).join(across, part, "left")
     out = {}
     for n, a in tmp.items():
         out[f"{n}_prev"] = F.coalesce(F.col(f"_pi_{a}"), F.col(f"_pc_{a}"))
         out[f"{n}_next"] = F.coalesce(F.col(f"_ni_{a}"), F.col(f"_nc_{a}"))
-    drop = [c for a in tmp.values() for c in (a, f"_pi_{a}", f"_ni_{a}", f"_pc_{a}", f"_nc_{a}")]
+    drop = [c for a in tmp.values() for c in (f"_pi_{a}", f"_ni_{a}", f"_pc_{a}", f"_nc_{a}")]
     return d.withColumns(out).drop(*drop)
 
 

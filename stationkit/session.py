@@ -57,3 +57,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
         return f"{base}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def written(spark: SparkSession, df, name: str):
+    """Write ``df`` once as Parquet to a fresh folder of the shared folder and read
+    it back, cutting the lineage: later steps that use it twice read the files
+    instead of recomputing the plan.  It survives the loss of executors, unlike a
+    cache, because the files live on shared storage."""
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
