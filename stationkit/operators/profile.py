@@ -93,7 +93,7 @@ def late_readings(df: DataFrame, late_after_s: int = 86400) -> DataFrame:
     """Per station: timed readings, those landing more than ``late_after_s`` after
     their time, their share and the worst delay in seconds."""
     t = F.col("datetime_utc")
-    delay = F.unix_seconds(F.col("received_at")) - F.unix_seconds(t)
+    delay = (F.unix_micros(F.col("received_at")) - F.unix_micros(t)) / F.lit(1e6)
     return (
         df.filter(t.isNotNull())
         .groupBy("station")
@@ -107,7 +107,7 @@ def late_readings(df: DataFrame, late_after_s: int = 86400) -> DataFrame:
             "readings",
             "late",
             (F.lit(100.0) * F.col("late") / F.col("readings")).alias("late_percent"),
-            F.col("max_delay_s").cast("bigint"),
+            F.floor("max_delay_s").cast("bigint").alias("max_delay_s"),
         )
     )
 

@@ -124,3 +124,56 @@ def test_chunking_does_not_change_result(spark):
     cols = ["reading_id"] + [f"{m}__t2" for m in MEASURES]
     assert_same(by_hour[cols], by_day[cols])
     assert_same(by_year[cols], by_day[cols])
+
+
+@pytest.mark.parametrize("job,stage_name", [("time_interpolation_fill", "t1"), ("gap_fill_tiers_1_2", "t2")])
+def test_single_tier_jobs(spark, data_root, job, stage_name):
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = to_pandas(getattr(rj, job)(spark, data_dir))
+    st = brute.stages(_pdf(rj._series(spark, data_dir)))
+    want = st[["reading_id", "station", "datetime_utc"]].copy()
+    for m in MEASURES:
+        want[m] = st[f"{m}__{stage_name}"].astype(float)
+    assert_same(got, want[got.columns])
+
+
+def test_rule_based_fill_on_input_values(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    s = _pdf(rj._series(spark, data_dir))
+    got = to_pandas(rj.rule_based_fill(spark, data_dir)).set_index("reading_id").sort_index()
+    n = s.groupby("station")["reading_id"].transform("size")
+    for m in ("rain", "wind_gust_speed", "rh"):
+        ok = s[m].isna().groupby(s["station"]).transform("sum") * 100 < 25 * n
+        if m == "rain":
+            fill = pd.Series(0.0, index=s.index)
+        elif m == "wind_gust_speed":
+            fill = s["wind_speed"]
+        else:
+            fill = pd.Series([brute.magnus(t, d) for t, d in zip(s["temperature"], s["dew"])], index=s.index)
+        want = s[m].where(~(s[m].isna() & ok), fill)
+        w = pd.Series(want.values, index=s["reading_id"]).sort_index()
+        g = got[m]
+        assert ((g - w).abs().fillna(0) < 1e-9).all() and (g.isna() == w.isna()).all()
+
+
+def test_gap_runs_match_row_by_row(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = to_pandas(rj.gap_runs(spark, data_dir))
+    s = _pdf(rj._series(spark, data_dir))
+    rows = []
+    for st, g in s.groupby("station"):
+        g = g.sort_values(["datetime_utc", "reading_id"]).reset_index(drop=True)
+        for m in MEASURES:
+            null = g[m].isna().tolist()
+            i = 0
+            while i < len(g):
+                if not null[i]:
+                    i += 1
+                    continue
+                j = i
+                while j + 1 < len(g) and null[j + 1]:
+                    j += 1
+                rows.append((st, m, g["reading_id"][i], g["datetime_utc"][i], g["datetime_utc"][j], j - i + 1,
+                             g["datetime_utc"][i - 1] if i > 0 else None, g["datetime_utc"][j + 1] if j + 1 < len(g) else None))
+                i = j + 1
+    assert_same(got, pd.DataFrame(rows, columns=got.columns))
