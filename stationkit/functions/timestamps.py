@@ -32,21 +32,19 @@ def in_first_half_hour(ts: Column | str, max_offset_minutes: int = HOURLY_MAX_OF
     return t <= F.date_trunc("hour", t) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(max_offset_minutes))
 
 
-def parse_utc(text: Column | str) -> Column:
-    """Parse timestamp text to a UTC instant; unparseable or empty text gives NULL.
-
-    Accepted: month-first dates (``07/01/2023``) or ISO dates (``2023-07-01``,
-    optionally with ``T``), a time with or without seconds, and an optional UTC
-    offset (``-0300``, ``-03:00``, ``Z``).  Text with an offset is converted to
-    UTC; text without one is taken as UTC, whatever the session zone.  The text's
-    shape picks one pattern, so each value is parsed once.
-    """
-    t = F.trim(_col(text))
+def _normalized(text: Column) -> Column:
+    t = F.trim(text)
     t = F.regexp_replace(t, r"^(\d{4}-\d{1,2}-\d{1,2})T", "$1 ")
     t = F.regexp_replace(t, r"(\d)Z$", "$1 +0000")
     t = F.regexp_replace(t, r"([+-]\d{2}):(\d{2})$", "$1$2")
-    t = F.regexp_replace(t, r"(:\d{2})\s*([+-]\d{4})$", "$1 $2")
-    full = F.when(t.rlike(r" [+-]\d{4}$"), t).otherwise(F.concat(t, F.lit(" +0000")))
+    return F.regexp_replace(t, r"(:\d{2})\s*([+-]\d{4})$", "$1 $2")
+
+
+def _with_offset(t: Column) -> Column:
+    return F.when(t.rlike(r" [+-]\d{4}$"), t).otherwise(F.concat(t, F.lit(" +0000")))
+
+
+def _parse_full(full: Column) -> Column:
     us = full.rlike(r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}")
     iso = full.rlike(r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}")
     secs = full.rlike(r"^\S+ \d{1,2}:\d{2}:\d{2} [+-]\d{4}$")
@@ -61,3 +59,25 @@ def parse_utc(text: Column | str) -> Column:
         .when(iso & secs, p("yyyy-M-d H:mm:ss Z"))
         .when(iso & mins, p("yyyy-M-d H:mm Z"))
     )
+
+
+def parse_utc(text: Column | str) -> Column:
+    """Parse timestamp text to a UTC instant; unparseable or empty text gives NULL.
+
+    Accepted: month-first dates (``07/01/2023``) or ISO dates (``2023-07-01``,
+    optionally with ``T``), a time with or without seconds, and an optional UTC
+    offset (``-0300``, ``-03:00``, ``Z``).  Text with an offset is converted to
+    UTC; text without one is taken as UTC, whatever the session zone.  The text's
+    shape picks one pattern, so each value is parsed once.  Over many rows prefer
+    :func:`with_utc_time`, which computes the normalised text once per row.
+    """
+    return _parse_full(_with_offset(_normalized(_col(text))))
+
+
+def with_utc_time(df, text: Column, out: str):
+    """Add column ``out``: ``text`` parsed as by :func:`parse_utc`, in staged
+    projections so the normalised text is computed once per row and the
+    generated code stays small."""
+    d = df.withColumn("_ts_norm", _normalized(text))
+    d = d.withColumn("_ts_full", _with_offset(F.col("_ts_norm")))
+    return d.withColumn(out, _parse_full(F.col("_ts_full"))).drop("_ts_norm", "_ts_full")

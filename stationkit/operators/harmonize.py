@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationkit.config import LIGHT_DROP_PARTS
 from stationkit.functions.text import canonical_header, cut_header, explode_carrying, is_junk_header, is_missing
-from stationkit.functions.timestamps import parse_utc
+from stationkit.functions.timestamps import with_utc_time
 from stationkit.sources.logger_files import time_text
 
 # Header names that hold the timestamp; they are parsed into datetime_utc and not kept.
@@ -24,6 +24,7 @@ def open_rows(
     keys: Sequence[str],
     time: Column,
 ) -> DataFrame:
+    # ``time`` is the timestamp text of a line; it is parsed into ``datetime_utc``.
     """One row per loaded line of each parsed logger file, with one text column per
     kept header name.
 
@@ -58,8 +59,10 @@ def open_rows(
         v = F.get(cells, pos)
         return F.when((pos >= 0) & F.get(F.col("_keep"), pos) & ~is_missing(v), v)
 
+    rows = rows.withColumn("_tt", time)
+    rows = with_utc_time(rows, F.when(F.length("_tt") > 0, F.col("_tt")), "datetime_utc")
     return rows.select(
-        *keys, F.col("x.line_no").alias("line_no"), time.alias("datetime_utc"), *[cell(n).alias(n) for n in names if n not in keys]
+        *keys, F.col("x.line_no").alias("line_no"), "datetime_utc", *[cell(n).alias(n) for n in names if n not in keys]
     )
 
 
@@ -78,7 +81,7 @@ def harmonize_files(parsed: DataFrame) -> DataFrame:
         lambda h: canonical_header(cut_header(h)),
         lambda name, h, cells: ~is_junk_header(cut_header(h)) & _varies(cells),
         ["file_id", "station"],
-        F.when(F.length(tt) > 0, parse_utc(tt)),
+        tt,
     )
 
 
@@ -101,5 +104,5 @@ def light_logger_rows(parsed: DataFrame) -> DataFrame:
         cut_header,
         lambda name, h, cells: ~light_drop(name) & ~name.isin(*TIME_NAMES),
         ["file_id", "station"],
-        F.when(F.length(tt) > 0, parse_utc(tt)),
+        tt,
     )

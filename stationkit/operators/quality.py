@@ -49,25 +49,28 @@ def quality_report(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFra
     ``ALL_STATIONS`` row per measure.  Shares and statistics are rounded to 2
     decimals; the IQR is taken before rounding.
 
-    Quartiles use Spark's exact ``percentile`` (linear between order statistics),
-    which keeps each group's distinct values; :func:`approx_quantiles` is the
-    bounded-memory alternative for very large inputs.
+    Rows are first counted per (station, measure, value, flag), a plain
+    aggregate with map-side combine; the report then works on those counts,
+    with Spark's exact frequency-weighted ``percentile`` (linear between order
+    statistics).  The network-wide row therefore holds one entry per distinct
+    value, not per reading.  :func:`approx_quantiles` is the fixed-memory
+    alternative for measures with very many distinct values.
     """
     long = measures_long(df, measures)
-    v, f = F.col("value"), F.col("flag")
+    counted = long.groupBy("station", "column", "value", "flag").agg(F.count(F.lit(1)).alias("n"))
+    v, f, n = F.col("value"), F.col("flag"), F.col("n")
+    present = F.when(v.isNotNull(), n)
     aggs = [
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(v.isNull()).alias("missing_count"),
-        F.count_if(f == 0).alias("original_data_count"),
-        F.count_if(f == 1).alias("interpolated_count"),
-        F.count_if(f == 2).alias("forward_backward_filled_count"),
-        F.count_if(f == 3).alias("calculated_count"),
-        F.avg(v).alias("_mean"),
+        F.sum(n).alias("total_rows"),
+        F.coalesce(F.sum(F.when(v.isNull(), n)), F.lit(0)).alias("missing_count"),
+        *[F.coalesce(F.sum(F.when(f == k, n)), F.lit(0)).alias(name) for k, name in enumerate(
+            ("original_data_count", "interpolated_count", "forward_backward_filled_count", "calculated_count"))],
+        (F.sum(v * n) / F.sum(present)).alias("_mean"),
         F.min(v).alias("_min"),
         F.max(v).alias("_max"),
-        F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"),
+        F.percentile(v, [0.25, 0.5, 0.75], n).alias("_q"),
     ]
-    g = _scope_rows(long, aggs)
+    g = _scope_rows(counted, aggs)
     imputed = F.col("interpolated_count") + F.col("forward_backward_filled_count") + F.col("calculated_count")
     q1, med, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]
     g = g.withColumns(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stationkit.config import LIGHT_DROP_PARTS, MEASURES
 from stationkit.functions.text import cut_header, is_missing
-from stationkit.functions.timestamps import parse_utc
+from stationkit.functions.timestamps import with_utc_time
 from stationkit.operators import cleaning, impute, profile, quality, rollup
 from stationkit.operators.harmonize import TIME_NAMES, light_logger_rows
 from stationkit.plans import archive_jobs
@@ -89,7 +89,8 @@ def light_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         v = F.get(F.col("f"), pos)
         return F.when((pos >= 0) & ~is_missing(v), v)
 
-    rows = d.select("station", parse_utc(F.get(F.col("f"), time_pos)).alias("datetime_utc"), *[cell(n).alias(n) for n in sorted(keep)])
+    d = with_utc_time(d, F.get(F.col("f"), time_pos), "datetime_utc")
+    rows = d.select("station", "datetime_utc", *[cell(n).alias(n) for n in sorted(keep)])
     drop = {n for n in rows.columns if n not in ("station", "datetime_utc") and any(p in n.lower() for p in LIGHT_DROP_PARTS)}
     return rows.select(*[F.col(f"`{n}`") for n in rows.columns if n not in drop])
 

@@ -26,7 +26,8 @@ from stationkit.functions.text import (
     text_lines,
     to_number,
 )
-from stationkit.functions.timestamps import parse_utc
+from stationkit.functions.timestamps import with_utc_time
+from stationkit.sources.readings import spread
 
 
 def station_from_path(path: Column) -> Column:
@@ -66,7 +67,7 @@ def parsed_files(files: DataFrame) -> DataFrame:
     than the header).
     """
     content = F.col("content")
-    d = files.filter(is_csv_path(F.col("path"))).select(
+    d = spread(files.filter(is_csv_path(F.col("path")))).select(
         "file_id",
         "path",
         station_from_path(F.col("path")).alias("station"),
@@ -201,14 +202,15 @@ def canonical_observations(parsed: DataFrame, measures=MEASURES, with_time_text:
         cells = F.filter(F.transform("loaded", lambda x: F.get(x["f"], (pos - 1).cast("int"))), lambda c: ~is_missing(c))
         varies[f"_v_{m}"] = (pos > 0) & F.coalesce(F.array_min(cells) < F.array_max(cells), F.lit(False))
     d = explode_carrying(parsed, "loaded", "x", ["file_id", "station", "canon"], varies)
-    tt = time_text()
+    d = d.withColumn("_tt", time_text())
+    d = with_utc_time(d, F.when(F.length("_tt") > 0, F.col("_tt")), "datetime_utc")
     cols = [
         "file_id",
         F.col("x.line_no").alias("line_no"),
-        F.when(F.length(tt) > 0, parse_utc(tt)).alias("datetime_utc"),
+        "datetime_utc",
         "station",
         *[F.when(F.col(f"_v_{m}"), to_number(_field(m))).alias(m) for m in measures],
     ]
     if with_time_text:
-        cols.append(tt.alias("time_text"))
+        cols.append(F.col("_tt").alias("time_text"))
     return d.select(*cols)

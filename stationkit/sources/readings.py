@@ -33,3 +33,17 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def timed(df: DataFrame) -> DataFrame:
     """Readings that have a timestamp (the only ones a series or rollup can place)."""
     return df.filter(F.col("datetime_utc").isNotNull())
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism.
+
+    Tables with one row per file (logger exports, archive fetches) are few rows
+    of heavy work and can land in a single row group, hence a single task; a
+    round-robin repartition lets every core parse files.  Tables that already
+    scan into enough partitions are left alone (no shuffle).
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
