@@ -20,7 +20,7 @@ from stationkit.functions.timestamps import with_utc_time
 from stationkit.operators import cleaning, impute, profile, quality, rollup
 from stationkit.operators.harmonize import TIME_NAMES, light_logger_rows
 from stationkit.plans import archive_jobs
-from stationkit.session import run_dir, use_utc
+from stationkit.session import run_dir, use_utc, written
 from stationkit.sources import archive as ar
 from stationkit.sources import logger_files as lf
 from stationkit.sources.readings import read_table
@@ -48,13 +48,14 @@ def _log_profile(df: DataFrame, stage: str) -> None:
 def full_cleaning_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Files to imputed observations, quality report, hourly and daily tables.
 
-    The imputed table is written once and the three reports are computed from
-    the written copy, so the imputation windows run a single time.  Returns the
-    imputed observations.
+    The parsed observations and the imputed table are each written once, and the
+    three reports are computed from the written copy, so neither the file parsing
+    nor the imputation windows run twice.  Returns the imputed observations.
     """
     use_utc(spark)
     out = out_dir or run_dir(spark, "full-run")
-    obs = source_observations(spark, data_dir)
+    # Parsed once: the schema-settling aggregates and the imputation all read this copy.
+    obs = written(spark, source_observations(spark, data_dir), "full-run-sources")
     _log_profile(obs, "loaded")
     kept = cleaning.drop_empty_rows(obs)
     measures = cleaning.varying_measures(kept)
