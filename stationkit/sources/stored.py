@@ -54,8 +54,10 @@ def merge_latest(
         latest_per_key(updates, key, order).write.partitionBy(partition_col).parquet(path)
         return
     stored = spark.read.parquet(path)
-    touched = updates.select(partition_col).distinct()
-    old = stored.join(touched, partition_col, "left_semi")
+    # The touched partitions (months or days) are a short list; filtering on it
+    # prunes the stored table's folders at planning time.
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    old = stored.filter(F.col(partition_col).isin(touched))
     merged = latest_per_key(old.unionByName(updates.select(*stored.columns)), key, order)
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     merged.write.parquet(staging)

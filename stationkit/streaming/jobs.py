@@ -55,12 +55,16 @@ def readings_upsert_stream(spark: SparkSession, stream: DataFrame, out: str) ->
     return spark.read.parquet(table).select(*UPSERT_COLUMNS)
 
 
-def dedup_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+def dedup_stream(spark: SparkSession, stream: DataFrame, out: str, horizon_days: int | None = None) -> DataFrame:
     """Append each set of copies once, as its first-landed row (smallest reading_id).
 
     Rows already emitted are the seen keys: each batch keeps its smallest row per
     key, drops keys present in earlier batches' output (a null-safe anti-join),
     and writes its own folder, so a retried batch replaces rather than repeats.
+    With ``horizon_days`` only emitted rows that landed within that many days
+    before the batch's earliest landing are compared, which bounds the work per
+    batch when copies are known to arrive within that time; by default every
+    emitted row is compared.
     """
     clean = f"{out}/clean"
 
@@ -68,7 +72,12 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
         b = _clean(batch).select(*READING_COLUMNS)
         first = stored.latest_per_key(b.withColumn("_neg", -F.col("reading_id")), list(DUPLICATE_KEY), ["_neg"]).drop("_neg")
         seen = _read_batches(spark, clean, StructType(b.schema.fields + [StructField("batch_id", IntegerType())]))
-        seen = seen.filter(F.col("batch_id") < batch_id).select(*DUPLICATE_KEY)
+        seen = seen.filter(F.col("batch_id") < batch_id)
+        if horizon_days is not None:
+            start = b.agg(F.min("received_at")).first()[0]
+            if start is not None:
+                seen = seen.filter(F.col("received_at") >= F.lit(start) - F.expr(f"INTERVAL {int(horizon_days)} DAYS"))
+        seen = seen.select(*DUPLICATE_KEY)
         cond = [first[c].eqNullSafe(seen[c]) for c in DUPLICATE_KEY]
         new = first.join(seen, cond, "left_anti")
         new.write.mode("overwrite").parquet(batch_folder(clean, batch_id))
