@@ -337,3 +337,26 @@ def incremental_hourly_refresh(
     from stationkit.plans.incremental import touched_hours
 
     return touched_hours(_readings(spark, data_dir), since)
+
+
+def cleaning_stage_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per stage of cleaning the readings: landed, without empty
+    rows, imputed, hourly and daily.  Shows how rows, columns, stations and the
+    time span change from stage to stage."""
+    from stationkit.session import written
+
+    r = _readings(spark, data_dir)
+    kept = cleaning.drop_empty_rows(r)
+    imputed = written(spark, imp.impute(kept.select(*OBSERVATION)), "stage-imputed")
+    stages = [
+        ("landed", r),
+        ("cleaned", kept),
+        ("imputed", imputed),
+        ("hourly", rollup.hourly_rollup(imputed)),
+        ("daily", rollup.daily_rollup(imputed).withColumn("datetime_utc", F.col("datetime_utc").cast("timestamp"))),
+    ]
+    out = None
+    for i, (name, df) in enumerate(stages):
+        p = profile.table_profile(df).select(F.lit(i + 1).alias("stage_order"), F.lit(name).alias("stage"), "*")
+        out = p if out is None else out.unionByName(p)
+    return out
