@@ -22,10 +22,8 @@ def gap_runs(series: DataFrame, measures: Sequence[str] = MEASURES, chunk_unit:
     key, order = ["station"], ["datetime_utc", "reading_id"]
     d = add_positions(series, key, order, chunk_unit)
     t = F.col("datetime_utc")
-    anchors = {m: F.when(F.col(m).isNotNull(), F.struct(F.col(POS).alias("_pos"), t.alias("t"))) for m in measures}
-    from stationkit.session import written
-
-    d = nearest_anchors(d, key, order, anchors, lambda x: written(series.sparkSession, x, "gap-pass"))
+    anchors = {m: (F.col(m).isNotNull(), {POS: F.col(POS), "t": t}) for m in measures}
+    d = nearest_anchors(d, key, order, anchors)
     cells = F.array(
         *[
             F.when(

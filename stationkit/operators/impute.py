@@ -113,32 +113,27 @@ def impute_stages(
     ``<m>__t2``, ``<m>__t3`` and ``_ok_<m>`` (gate).  ``timed`` must hold only
     rows with a timestamp and NaN already NULL.
 
-    Each of the two neighbour passes (tier 1 anchors, tier 2 carry sources) is
-    written once to the shared folder when ``materialize`` is set, so no window
-    pass is computed twice.
+    With ``materialize`` set, the tier-1 result is written once to the shared
+    folder; the tier-2 pass and its per-chunk summary both read that table, so
+    no window pass is computed twice.
     """
     from stationkit.session import written
 
     spark = timed.sparkSession
-    keep = (lambda d: written(spark, d, "impute-pass")) if materialize else None
     gate = gate_table(timed, measures, gate_percent).drop("_rows", *[f"_miss_{m}" for m in measures])
     d = add_positions(timed, KEY, ORDER, chunk_unit).join(gate, KEY)
     t = F.unix_micros(F.col("datetime_utc")).cast("double")
-    anchors = {
-        m: F.when(F.col(m).isNotNull(), F.struct(F.col(POS).alias("_pos"), t.alias("t"), F.col(m).alias("v")))
-        for m in measures
-    }
-    d = nearest_anchors(d, KEY, ORDER, anchors, keep)
+    anchors = {m: (F.col(m).isNotNull(), {POS: F.col(POS), "t": t, "v": F.col(m)}) for m in measures}
+    d = nearest_anchors(d, KEY, ORDER, anchors)
     d = d.withColumns({stage(m, "t1"): _interpolate(m, interpolate_rows) for m in measures})
     d = d.drop(*[f"{m}_{s}" for m in measures for s in ("prev", "next")])
+    if materialize:
+        d = written(spark, d, "impute-tier1")
 
     carried = [m for m in measures if m in carry]
     if carried:
-        a2 = {
-            f"c_{m}": F.when(F.col(stage(m, "t1")).isNotNull(), F.struct(F.col(POS).alias("_pos"), F.col(stage(m, "t1")).alias("v")))
-            for m in carried
-        }
-        d = nearest_anchors(d, KEY, ORDER, a2, keep)
+        a2 = {f"c_{m}": (F.col(stage(m, "t1")).isNotNull(), {POS: F.col(POS), "v": F.col(stage(m, "t1"))}) for m in carried}
+        d = nearest_anchors(d, KEY, ORDER, a2)
     pos = F.col(POS)
     t2 = {}
     for m in measures:

@@ -11,7 +11,7 @@ the rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,43 +54,67 @@ def add_positions(
     return d.join(offsets, [*key, CHUNK]).withColumn(POS, F.col("_off") + F.col("_lpos")).drop("_off", "_lpos")
 
 
+Anchor = tuple[Column, Mapping[str, Column]]
+
+
+def anchor_struct(anchor: Anchor) -> Column:
+    """The anchor as a struct (NULL where the row is not an anchor)."""
+    cond, fields = anchor
+    return F.when(cond, F.struct(*[c.alias(k) for k, c in fields.items()]))
+
+
 def nearest_anchors(
     df: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    anchors: Mapping[str, Column],
-    materialize: Callable[[DataFrame], DataFrame] | None = None,
+    anchors: Mapping[str, Anchor],
 ) -> DataFrame:
-    """For each named anchor expression, add ``<name>_prev`` and ``<name>_next``: the
-    anchor value of the nearest earlier and later row where it is not NULL.
-
-    Anchor expressions should be structs whose first field is ``_pos``, so ``max``
-    and ``min`` pick a chunk's last and first anchor.  ``df`` must carry
-    ``_chunk`` (see :func:`add_positions`).  One windowed pass computes the
-    in-chunk neighbours; each chunk's first and last anchor is a group-by over
-    the same rows.  If ``materialize`` is given, the pass is written once and both
-    the rows and the per-chunk summary read it, so it is never computed twice.
+    """For each named anchor, add ``<name>_prev`` and ``<name>_next``: the anchor
+    struct of the nearest earlier and later row where it exists.
+
+    An anchor is ``(condition, fields)``: rows where ``condition`` holds are
+    anchors, and ``fields`` (the first one ``_pos``, the series position) make up
+    its struct.  ``df`` must carry ``_chunk`` (see :func:`add_positions`).
+
+    One windowed pass over (key, chunk) finds neighbours inside a chunk.  Each
+    chunk's first and last anchor comes from the input rows with ``min_by`` /
+    ``max_by`` on the position (scalar aggregates, so hash aggregation applies);
+    a window over this small per-chunk table finds neighbours in earlier and
+    later chunks, and is joined back on (key, chunk).  Give it an input that is
+    cheap to read twice (a written table, or a plan ending in a shuffle).
     """
     tmp = {n: f"_a_{i}" for i, n in enumerate(anchors)}
-    d = df.withColumns({tmp[n]: e for n, e in anchors.items()})
     part = [*key, CHUNK]
+    aggs = []
+    for n, a in tmp.items():
+        cond, fields = anchors[n]
+        at = F.when(cond, fields[POS])
+        aggs += [F.max_by(c, at).alias(f"_cl_{a}_{k}") for k, c in fields.items()]
+        aggs += [F.min_by(c, at).alias(f"_cf_{a}_{k}") for k, c in fields.items()]
+    flat = df.groupBy(*part).agg(*aggs)
+
+    def rebuild(prefix: str, n: str, a: str) -> Column:
+        fields = anchors[n][1]
+        first = F.col(f"{prefix}{a}_{POS}")
+        return F.when(first.isNotNull(), F.struct(*[F.col(f"{prefix}{a}_{k}").alias(k) for k in fields]))
+
+    summary = flat.select(
+        *part,
+        *[rebuild("_cl_", n, a).alias(f"_cl_{a}") for n, a in tmp.items()],
+        *[rebuild("_cf_", n, a).alias(f"_cf_{a}") for n, a in tmp.items()],
+    )
+    d = df.withColumns({tmp[n]: anchor_struct(e) for n, e in anchors.items()})
     cols = {}
     for a in tmp.values():
         cols[f"_pi_{a}"] = F.expr(f"lag({_q(a)}) IGNORE NULLS {_over(part, order)}")
         cols[f"_ni_{a}"] = F.expr(f"lead({_q(a)}) IGNORE NULLS {_over(part, order)}")
-    d = d.withColumns(cols)
-    if materialize is not None:
-        d = materialize(d)
-    summary = d.groupBy(*part).agg(
-        *[F.max(a).alias(f"_cl_{a}") for a in tmp.values()],
-        *[F.min(a).alias(f"_cf_{a}") for a in tmp.values()],
-    )
+    d = d.withColumns(cols).drop(*tmp.values())
     across = summary.select(
         *part,
         *[F.expr(f"lag({_q('_cl_' + a)}) IGNORE NULLS {_over(key, [CHUNK])}").alias(f"_pc_{a}") for a in tmp.values()],
         *[F.expr(f"lead({_q('_cf_' + a)}) IGNORE NULLS {_over(key, [CHUNK])}").alias(f"_nc_{a}") for a in tmp.values()],
     )
-    d = d.drop(*tmp.values()).join(across, part, "left")
+    d = d.join(across, part, "left")
     out = {}
     for n, a in tmp.items():
         out[f"{n}_prev"] = F.coalesce(F.col(f"_pi_{a}"), F.col(f"_pc_{a}"))
