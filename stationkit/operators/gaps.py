@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationkit.config import MEASURES
-from stationkit.operators.series import CHUNK, POS, add_positions, nearest_anchors
+from stationkit.operators.series import POS, add_positions, nearest_anchors
 
 
 def gap_runs(series: DataFrame, measures: Sequence[str] = MEASURES, chunk_unit: str = "day") -> DataFrame:

@@ -19,7 +19,7 @@ from stationkit.functions.weather import round_direction
 from stationkit.operators.cleaning import DUPLICATE_KEY
 from stationkit.sources import logger_files as lf
 from stationkit.sources import stored
-from stationkit.streaming.landing import batch_folder, landing_stream, run_batches
+from stationkit.streaming.landing import batch_folder, run_batches
 
 UPSERT_COLUMNS = ["station", "datetime_utc", *MEASURES, "reading_id", "received_at"]
 READING_COLUMNS = ["reading_id", "station", "datetime_utc", *MEASURES, "received_at"]

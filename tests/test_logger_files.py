@@ -6,7 +6,6 @@ import io
 import os
 import re
 
-import duckdb
 import pytest
 
 from stationkit.sources import logger_files as lf
