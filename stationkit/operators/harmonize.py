@@ -49,7 +49,10 @@ def open_rows(
         return first & keep_column(F.get(F.col("_names"), i), h, cells)
 
     keep_mask = F.transform("hdr", keep)
-    kept = F.filter(F.transform("_names", lambda n, i: F.when(F.get(keep_mask, i), n)), lambda n: n.isNotNull())
+    # arrays_zip evaluates the mask once per file; referencing it inside a lambda
+    # would re-evaluate it for every header position.
+    pairs = F.arrays_zip(F.col("_names").alias("n"), keep_mask.alias("k"))
+    kept = F.transform(F.filter(pairs, lambda z: z["k"]), lambda z: z["n"])
     names = [r[0] for r in d.select(F.explode(kept)).distinct().orderBy(1).collect()]
     rows = explode_carrying(d, rows_col, "x", [*keys, "canon", "_names"], {"_keep": keep_mask})
     cells = F.col("x.f")
