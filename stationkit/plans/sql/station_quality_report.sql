@@ -23,7 +23,7 @@ s AS (
 SELECT scope, station, "column", n AS total_rows, n - k AS missing_count,
   round_even(round(100.0 * (n - k) / n * 100, 6), 0) / 100 + 0.0 AS missing_percent,
   k AS original_data_count, 0::BIGINT AS interpolated_count, 0::BIGINT AS forward_backward_filled_count,
-  0::BIGINT AS calculated_count, 0::BIGINT AS total_imputed_count, 0.0 AS imputation_percent,
+  0::BIGINT AS calculated_count, 0::BIGINT AS total_imputed_count, 0.0::DOUBLE AS imputation_percent,
   round_even(round(mean * 100, 6), 0) / 100 + 0.0 AS mean,
   round_even(round(med * 100, 6), 0) / 100 + 0.0 AS median,
   round_even(round(mn * 100, 6), 0) / 100 + 0.0 AS min,
