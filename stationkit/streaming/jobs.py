@@ -136,15 +136,21 @@ def missing_counts_stream(spark: SparkSession, stream: DataFrame, out: str) -> D
     )
 
 
-def hourly_rollup_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+def hourly_rollup_stream(spark: SparkSession, stream: DataFrame, out: str, late_horizon: str | None = None) -> DataFrame:
     """Hourly station weather kept up to date as readings land, late ones included.
 
     A streaming aggregation per (station, hour) holds sums and counts in the state
-    store (no watermark, so an hour stays open for late readings); each batch's
-    updated hours replace their stored rows, ordered by batch id, which makes a
-    retried batch harmless.
+    store; each batch's updated hours replace their stored rows, ordered by batch
+    id, which makes a retried batch harmless.  By default no watermark is set, so
+    every hour stays open for late readings and the state keeps one row per
+    station-hour.  ``late_horizon`` (for example ``"40 days"``) sets a watermark
+    on the reading time: state for older hours is dropped, and so are readings
+    landing later than that, so use it only when landings are known to be
+    bounded.
     """
     s = _clean(stream).filter(F.col("datetime_utc").isNotNull() & in_first_half_hour("datetime_utc"))
+    if late_horizon:
+        s = s.withWatermark("datetime_utc", late_horizon)
     r = F.radians("wind_direction")
     agg = s.groupBy(hour_bucket("datetime_utc").alias("datetime_utc"), "station").agg(
         F.avg("temperature").alias("temperature"),
