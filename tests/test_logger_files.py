@@ -152,3 +152,49 @@ def test_made_up_files(spark):
     hm = to_pandas(lf.header_map(parsed)).set_index("raw_name")
     assert hm.loc["Temp (°C)", "canonical_name"] == "Temperature" and hm.loc["Battery (V)", "junk"]
     assert hm.loc["Datetime_UTC", "cut"] == "Datetime_UTC" and hm.loc["Date", "file_count"] == 2
+
+
+def _cut(raw):
+    raw = raw.strip()
+    return raw if raw == "Datetime_UTC" else re.split(r"[(_]", raw, maxsplit=1)[0].strip()
+
+
+def _file_rows(content):
+    text = decode(bytes(content or b""))
+    lines = [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")] if text else []
+    hdr = fields(lines[0]) if lines else []
+    loaded = [fields(ln) for ln in lines[1:] if ln.strip() and len(fields(ln)) <= len(hdr)]
+    return hdr, loaded
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_header_map_constant_columns_and_error_cells(spark, data_root, folder):
+    files = spark.read.parquet(os.path.join(data_root, folder, "logger_files.parquet"))
+    raw = [(r.file_id, r.path, r.content) for r in files.collect() if r.path.lower().endswith(".csv")]
+    hmap, const, errs = {}, [], []
+    for fid, _, content in raw:
+        hdr, loaded = _file_rows(content)
+        for h in set(hdr) if content else set():
+            hmap[h] = hmap.get(h, 0) + 1
+        for i, h in enumerate(hdr):
+            cells = [f[i] if i < len(f) else None for f in loaded]
+            n_err = sum(1 for c in cells if c == "ERROR")
+            if n_err:
+                errs.append((fid, h, n_err))
+            if not loaded:
+                continue
+            present = [c for c in cells if c is not None and c != "" and c not in TOKENS]
+            if all(number(c) is not None for c in present):
+                distinct = len({number(c) + 0.0 for c in present})
+            else:
+                distinct = len({c.strip() for c in present})
+            if distinct <= 1:
+                const.append((fid, h, distinct))
+    parsed = lf.parsed_files(files)
+    got = to_pandas(lf.constant_columns(parsed))
+    assert_same(got, pd.DataFrame(const, columns=got.columns).astype({"distinct_values": "int32"}))
+    got = to_pandas(lf.error_cells(parsed))
+    assert_same(got, pd.DataFrame(errs, columns=got.columns))
+    want = [(h, _cut(h), canonical(h), any(p in _cut(h).lower() for p in ("serial", "battery")), n) for h, n in hmap.items()]
+    got = to_pandas(lf.header_map(parsed))
+    assert_same(got, pd.DataFrame(want, columns=got.columns))
