@@ -138,8 +138,8 @@ def test_made_up_files(spark):
     assert a.loc[(1, 2), "datetime_utc"] == pd.Timestamp("2023-07-01 13:00:00")
     assert pd.isna(a.loc[(1, 3), "temperature"]) and pd.isna(a.loc[(1, 4), "rh"])
     assert pd.isna(a.loc[(2, 4), "datetime_utc"])
-    bad = to_pandas(lf.canonical_observations(parsed, with_time_text=True).filter("datetime_utc IS NULL"))
-    assert bad[["file_id", "line_no", "time_text"]].values.tolist() == [[2, 4, "bad time"]]
+    untimed = to_pandas(lf.canonical_observations(parsed, with_time_text=True).filter("datetime_utc IS NULL"))
+    assert untimed[["file_id", "line_no", "time_text"]].values.tolist() == [[2, 4, "bad time"]]
     # "0" and "0.0" are two distinct texts, so rain is kept, though it is constant as a number
     assert a.loc[(2, 2), "rain"] == 0.0
     assert len(bad) == 1 and bad[0][:2] == (1, 5)
