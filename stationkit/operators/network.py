@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationkit.operators.components import connected_components
 from stationkit.operators.rollup import hourly_rollup
 
 
@@ -73,42 +74,12 @@ def station_similarity(readings: DataFrame, min_hours: int = 168) -> DataFrame:
     )
 
 
-def connected_groups(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of an undirected graph given as (src, dst) string pairs.
-
-    Each vertex repeatedly takes the smallest label among itself and its
-    neighbours (a join and a group-by per round) until no label changes; lineage
-    is cut with a reliable checkpoint every few rounds.  Returns (vertex, label),
-    the label being the smallest vertex of its component.
-    """
-    from stationkit.session import shared_dir
-
-    shared_dir(spark)
-    both = edges.select(F.col("src").alias("v"), F.col("dst").alias("u")).unionByName(
-        edges.select(F.col("dst").alias("v"), F.col("src").alias("u"))
-    ).distinct().checkpoint()
-    labels = both.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("label")).checkpoint()
-    for i in range(max_rounds):
-        nxt = (
-            both.join(labels.withColumnRenamed("v", "u").withColumnRenamed("label", "nl"), "u")
-            .groupBy("v")
-            .agg(F.min("nl").alias("nl"))
-            .join(labels, "v")
-            .select("v", F.least("label", "nl").alias("label"))
-        ).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels
-
-
 def similar_groups(spark: SparkSession, similarity: DataFrame, min_corr: float = 0.98, max_abs_diff: float = 0.5) -> DataFrame:
     """Stations linked by very high similarity, grouped into connected components:
     (station, group_id = smallest station of the group, group_size)."""
     links = similarity.filter((F.col("correlation") >= min_corr) & (F.col("mean_abs_diff") <= max_abs_diff)).select(
         F.col("station_a").alias("src"), F.col("station_b").alias("dst")
     )
-    comp = connected_groups(spark, links)
-    sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return comp.join(sizes, "label").select(F.col("v").alias("station"), F.col("label").alias("group_id"), "group_size")
+    comp = connected_components(spark, links)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comp.join(sizes, "component").select(F.col("vertex").alias("station"), F.col("component").alias("group_id"), "group_size")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -47,16 +47,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of :func:`shared_dir` for one run of a job."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
+    """The path of a new sub-folder of :func:`shared_dir` for one run of a job.
 
-        return f"{base}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    Spark's writers create it, through whatever file system the shared folder is on.
+    """
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def written(spark: SparkSession, df, name: str):

@@ -1,4 +1,4 @@
-"""Station groups by label propagation, and independence of station series."""
+"""Connected components of station links, and independence of station series."""
 
 import os
 
@@ -6,15 +6,26 @@ from pyspark.sql import functions as F
 
 from stationkit.config import MEASURES
 from stationkit.operators.impute import impute
-from stationkit.operators.network import connected_groups
+from stationkit.operators.components import connected_components
 from stationkit.plans.readings_jobs import OBSERVATION, _readings
 from tests.frames import assert_same, to_pandas
 
 
-def test_connected_groups_chain_transitively(spark):
-    edges = spark.createDataFrame([("b", "c"), ("c", "d"), ("d", "e"), ("x", "y"), ("a", "b")], "src string, dst string")
-    got = {r.v: r.label for r in connected_groups(spark, edges).collect()}
-    assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "x": "x", "y": "x"}
+def components(spark, edges):
+    df = spark.createDataFrame(edges, "src string, dst string")
+    return {r.vertex: r.component for r in connected_components(spark, df).collect()}
+
+
+def test_components_are_transitive(spark):
+    edges = [("b", "c"), ("c", "d"), ("d", "e"), ("x", "y"), ("a", "b"), ("b", "a"), ("z", "z"), (None, "a")]
+    assert components(spark, edges) == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "x": "x", "y": "x"}
+    assert components(spark, []) == {}
+
+
+def test_a_long_chain_is_one_component(spark):
+    names = [f"s{(i * 67) % 150:03d}" for i in range(150)]
+    got = components(spark, list(zip(names, names[1:])))
+    assert len(got) == 150 and set(got.values()) == {"s000"}
 
 
 def test_a_station_fills_alone_as_in_the_network(spark, data_root):
