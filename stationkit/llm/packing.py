@@ -9,6 +9,7 @@ fill meets what another could not.  Only the underfull rest travels up this tree
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,37 +30,55 @@ FAN_IN = 8
 
 #: The split into words that byte-level BPE vocabularies of this family are made for.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same split for texts of these characters alone, for which the faster ``re`` agrees.
+SIMPLE = re.compile(r"[\t-\r -~\u00c0-\u024f]*")
+SIMPLE_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 WORD_END = regex.compile(r"(?<=\S)(?=\s)")
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself where Latin-1 prints it,
+    else the next free one from U+0100 on."""
+    printed = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printed)
+    return {b: chr(b) for b in printed} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
 class WordIds(dict):
     """Token ids of words as little-endian bytes, encoded once and remembered.
 
     Byte-level BPE never merges across words, so a text's ids are its words' ids in a row.
+    When ``room`` words are held, they are set aside, and those that come again are taken back.
     """
 
     def __init__(self, path: str, room: int = 400_000) -> None:
         super().__init__()
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
+        self.model = Tokenizer.from_file(path).model
+        self.letters = byte_letters()
         self.room = room
+        self.aside: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.room:
+            self.aside = dict(self)
             self.clear()
-        ids = np.array(self.model.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = self.aside.get(word)
+        if ids is None:
+            tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+            ids = b"".join([t.id.to_bytes(4, "little") for t in tokens])
         self[word] = ids
         return ids
 
     def text(self, text: str, step: int = 1 << 20) -> bytes:
         """Ids of a whole text; a long one goes in steps that end where a word ends."""
+        words = SIMPLE_WORDS if SIMPLE.fullmatch(text) else WORDS
         out, a = [], 0
         while a < len(text):
             cut = WORD_END.search(text, a + step) if len(text) - a > step else None
             b = cut.start() if cut else len(text)
-            out.append(b"".join(map(self.__getitem__, WORDS.findall(text, a, b))))
+            out.append(b"".join(map(self.__getitem__, words.findall(text, a, b))))
             a = b
         return b"".join(out)
 

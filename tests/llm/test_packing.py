@@ -21,7 +21,9 @@ def tokenizer():
 def odd_texts():
     rng = random.Random(1)
     bits = ["don't", "we'll", "'S", "Été", "Ⅷ", "½", "٣", "é", "日本", "🙂👍🏽", "<|endoftext|>", "__x__", "12,5", "\0", *SPACES, *SPACES, *" \n\n\t"]
-    return ["", " ", "\n", "a" * 5000, *("".join(rng.choices(bits, k=60)) for _ in range(200))]
+    simple = ["don't", "we'll", "'S", "Été", "×÷", "a_b", "__", "12,5", "ß9", "~!", *" \n\n\t\x0b"]
+    plain = ["".join(rng.choices(simple, k=60)) for _ in range(200)]
+    return ["", " ", "\n", *plain, "a" * 5000, *("".join(rng.choices(bits, k=60)) for _ in range(200))]
 
 
 def test_ids_are_the_tokenizers(tokenizer):
