@@ -91,17 +91,27 @@ def _logistic(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-3, steps: int = 50) -> tuple[float, ...]:
-    """Weights (constant first) of a logistic regression, by Newton's method."""
+def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0, steps: int = 100) -> tuple[float, ...]:
+    """Weights (constant first) of a logistic regression, by Newton's method.
+
+    Almost separable classes make a full step overshoot, so a step is halved until it lowers
+    the loss."""
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
     z = np.column_stack([np.ones(len(x)), (x - mean) / spread])
+    side = np.where(y == 1, -1.0, 1.0)
+
+    def loss(w: np.ndarray) -> float:
+        return weight @ np.logaddexp(0, side * (z @ w)) + ridge / 2 * w @ w
+
     w = np.zeros(z.shape[1])
     for _ in range(steps):
         p = _logistic(z @ w)
         slope = (z.T * (weight * p * (1 - p))) @ z + ridge * np.eye(len(w))
         step = np.linalg.solve(slope, z.T @ (weight * (y - p)) - ridge * w)
+        while loss(w + step) > loss(w) and np.abs(step).max() > 1e-8:
+            step = step / 2
         w = w + step
-        if np.abs(step).max() < 1e-8:
+        if np.abs(step).max() < 1e-6:
             break
     w[1:] /= spread
     w[0] -= w[1:] @ mean

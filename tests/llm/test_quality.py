@@ -51,3 +51,15 @@ def test_without_both_classes_the_share_of_good_labels_is_the_score(spark):
         model = quality.fit_quality_model(spark, docs, spark.createDataFrame(labels, "doc_id bigint, quality int"))
         assert {r.s for r in docs.select(model.score(docs.text).alias("s")).collect()} == {want}
     assert quality.good_documents(spark, docs.limit(0), spark.createDataFrame([], "doc_id bigint, quality int")).count() == 0
+
+
+def test_almost_separable_classes_are_fitted():
+    rng = np.random.default_rng(0)
+    for n in range(20):
+        d = np.concatenate([rng.normal(0.08, 0.02, 3000), rng.normal(-0.1, 0.05, 2000)])
+        r = np.concatenate([rng.normal(0.45, 0.02, 3000), rng.normal(0.3, 0.25, 2000)])
+        r[:5] += 3  # a few short texts that hardly compress
+        x, y = np.column_stack([d, r, d * d, r * r, d * r]), np.repeat([1.0, 0.0], [3000, 2000])
+        w = np.array(quality.fit_curve(x, y, np.where(y == 1, 1.4, 0.3)))
+        assert np.isfinite(w).all()
+        assert (((np.column_stack([np.ones(len(x)), x]) @ w) > 0) == (y == 1)).mean() > 0.97
