@@ -19,13 +19,16 @@ from stationkit.session import written
 from stationkit.sources.readings import read_table
 
 #: A token with a digit stands for any value.  Looking only at token starts keeps this linear.
-VARIABLE = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+VARIABLE = r"(?<![^ \n])[^ \n0-9]*+[0-9][^ \n]*+"
 FIELD = "<*>"
 
 
-def masked(line: Column) -> Column:
-    """The line with single spaces and ``<*>`` for tokens that hold digits."""
-    return F.regexp_replace(F.trim(F.regexp_replace(line, r"[\s ]+", " ")), VARIABLE, FIELD)
+def masked_lines(text: Column) -> Column:
+    """The tokens of every line of a text, as an array of arrays; ``<*>`` for tokens with digits."""
+    # Most texts need neither replacement, and looking for the need is much cheaper.
+    text = F.when(text.rlike(r"[\t\x0B-\r]|  "), F.regexp_replace(text, r"[\t\x0B-\r ]+", " ")).otherwise(text)
+    text = F.when(text.rlike("[0-9]"), F.regexp_replace(text, VARIABLE, FIELD)).otherwise(text)
+    return F.transform(F.split(text, "\n"), lambda line: F.split(F.trim(line), " "))
 
 
 def text_key(text: Column) -> Column:
@@ -35,10 +38,9 @@ def text_key(text: Column) -> Column:
 
 def _lines(docs: DataFrame, depth: int, min_tokens: int) -> DataFrame:
     """One row per line of at least ``min_tokens`` tokens: text, place, leaf and masked tokens."""
-    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    rows = rows.withColumn("line", masked(F.col("line"))).withColumn("tokens", F.split("line", " "))
+    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.posexplode(masked_lines(F.col("text"))).alias("line_no", "tokens"))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))
-    return rows.filter(F.size("tokens") >= min_tokens).select("doc_id", "text_key", "line_no", "tokens", leaf.alias("leaf"), F.xxhash64("line").alias("line_key"))
+    return rows.filter(F.size("tokens") >= min_tokens).select("*", leaf.alias("leaf"), F.xxhash64("tokens").alias("line_key"))
 
 
 def recurring_lines(
