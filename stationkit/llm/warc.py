@@ -183,6 +183,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     responses = captures.filter("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to_record")).agg(
         F.any_value("page_id").alias("refers_to"), F.any_value("payload_bytes").alias("first_bytes")
     )
-    return captures.join(responses, "refers_to_record", "left").select(
-        "page_id", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
-    )
+    # Only revisits are joined: responses name no record, and all those NULLs would meet in one task.
+    again = captures.filter("record_type = 'revisit'").join(responses, "refers_to_record", "left")
+    first = captures.filter("record_type = 'response'").select("page_id", "payload_bytes", "payload_digest", "record_type", F.lit(None).cast("bigint").alias("refers_to"))
+    return first.unionByName(again.select("page_id", F.col("first_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"))
