@@ -10,7 +10,8 @@ from stationkit.config import HEADER_ALIASES, JUNK_HEADER_PARTS, MISSING_TOKENS,
 # One CSV field after a separator: a double-quoted field ("" escapes a quote) or
 # anything up to the next comma.  Prefixing the line with a comma makes every
 # match start at a separator, so empty fields are found without empty matches.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep the matcher's stack flat, however long a field is.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 # A plain decimal number, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 

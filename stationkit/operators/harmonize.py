@@ -32,8 +32,10 @@ def open_rows(
     cells)`` decides per file and position whether its values are kept.  Of equal
     names the leftmost position wins.  Missing-value tokens become NULL.  The set
     of header names is a small distinct list collected to fix the schema; names
-    differing only by case share one spelling.  Lines never leave the executors.
+    differing only by case share one spelling.  Headers that hold the timestamp, or are
+    named like a column of the result itself, are left out.  Lines never leave the executors.
     """
+    reserved = sorted({n.lower() for n in (*TIME_NAMES, *keys, "line_no", "datetime_utc")})
     raw_names = parsed.select(F.explode(F.transform("hdr", name_of))).distinct().collect()
     # Spark resolves names without regard to case, so case variants share one spelling.
     spelling: dict[str, str] = {}
@@ -46,7 +48,7 @@ def open_rows(
     def keep(h, i):
         cells = F.filter(F.transform(rows_col, lambda x: F.get(x["f"], i)), lambda c: ~is_missing(c))
         first = F.array_position(F.col("_names"), F.get(F.col("_names"), i)) == i + 1
-        return first & keep_column(F.get(F.col("_names"), i), h, cells)
+        return first & ~F.lower(F.get(F.col("_names"), i)).isin(*reserved) & keep_column(F.get(F.col("_names"), i), h, cells)
 
     keep_mask = F.transform("hdr", keep)
     # arrays_zip evaluates the mask once per file; referencing it inside a lambda
@@ -105,7 +107,7 @@ def light_logger_rows(parsed: DataFrame) -> DataFrame:
         parsed,
         "loaded",
         cut_header,
-        lambda name, h, cells: ~light_drop(name) & ~name.isin(*TIME_NAMES),
+        lambda name, h, cells: ~light_drop(name),
         ["file_id", "station"],
         tt,
     )

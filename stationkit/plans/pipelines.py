@@ -80,7 +80,7 @@ def light_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = [r[0] for r in parsed.select(F.explode(F.array_distinct(F.transform("hdr", lambda h: cut_header(h))))).distinct().collect()]
     keep, seen = [], set()
     for n in sorted(distinct):
-        if n not in TIME_NAMES and n not in ("Year", "Month") and n.lower() not in seen:
+        if n not in TIME_NAMES and n.lower() not in seen:
             seen.add(n.lower())
             keep.append(n)
     time_pos = (F.array_position("hdr", F.lit("Date/Time (UTC)")) - 1).cast("int")

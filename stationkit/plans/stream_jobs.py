@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationkit.session import run_dir, use_utc
-from stationkit.sources.readings import read_table
+from stationkit.sources.readings import read_table, table_path
+from stationkit.sources.stored import is_folder
 from stationkit.streaming import jobs
 from stationkit.streaming.landing import landing_stream
 
@@ -19,6 +20,9 @@ from stationkit.streaming.landing import landing_stream
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
     schema = read_table(spark, data_dir, name).schema
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return landing_stream(spark, path, schema)
     return landing_stream(spark, data_dir, schema, name_glob=f"{name}.parquet")
 
 

@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this module created in the same run (staging data only)."""
     fs, p = _fs(spark, path)

@@ -55,16 +55,12 @@ def readings_upsert_stream(spark: SparkSession, stream: DataFrame, out: str) ->
     return spark.read.parquet(table).select(*UPSERT_COLUMNS)
 
 
-def dedup_stream(spark: SparkSession, stream: DataFrame, out: str, horizon_days: int | None = None) -> DataFrame:
+def dedup_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
     """Append each set of copies once, as its first-landed row (smallest reading_id).
 
     Rows already emitted are the seen keys: each batch keeps its smallest row per
     key, drops keys present in earlier batches' output (a null-safe anti-join),
     and writes its own folder, so a retried batch replaces rather than repeats.
-    With ``horizon_days`` only emitted rows that landed within that many days
-    before the batch's earliest landing are compared, which bounds the work per
-    batch when copies are known to arrive within that time; by default every
-    emitted row is compared.
     """
     clean = f"{out}/clean"
 
@@ -73,10 +69,6 @@ def dedup_stream(spark: SparkSession, stream: DataFrame, out: str, horizon_days:
         first = stored.latest_per_key(b.withColumn("_neg", -F.col("reading_id")), list(DUPLICATE_KEY), ["_neg"]).drop("_neg")
         seen = _read_batches(spark, clean, StructType(b.schema.fields + [StructField("batch_id", IntegerType())]))
         seen = seen.filter(F.col("batch_id") < batch_id)
-        if horizon_days is not None:
-            start = b.agg(F.min("received_at")).first()[0]
-            if start is not None:
-                seen = seen.filter(F.col("received_at") >= F.lit(start) - F.expr(f"INTERVAL {int(horizon_days)} DAYS"))
         seen = seen.select(*DUPLICATE_KEY)
         cond = [first[c].eqNullSafe(seen[c]) for c in DUPLICATE_KEY]
         new = first.join(seen, cond, "left_anti")
@@ -136,21 +128,15 @@ def missing_counts_stream(spark: SparkSession, stream: DataFrame, out: str) -> D
     )
 
 
-def hourly_rollup_stream(spark: SparkSession, stream: DataFrame, out: str, late_horizon: str | None = None) -> DataFrame:
+def hourly_rollup_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
     """Hourly station weather kept up to date as readings land, late ones included.
 
     A streaming aggregation per (station, hour) holds sums and counts in the state
     store; each batch's updated hours replace their stored rows, ordered by batch
-    id, which makes a retried batch harmless.  By default no watermark is set, so
-    every hour stays open for late readings and the state keeps one row per
-    station-hour.  ``late_horizon`` (for example ``"40 days"``) sets a watermark
-    on the reading time: state for older hours is dropped, and so are readings
-    landing later than that, so use it only when landings are known to be
-    bounded.
+    id, which makes a retried batch harmless.  No watermark is set, so every hour
+    stays open for late readings and the state keeps one row per station-hour.
     """
     s = _clean(stream).filter(F.col("datetime_utc").isNotNull() & in_first_half_hour("datetime_utc"))
-    if late_horizon:
-        s = s.withWatermark("datetime_utc", late_horizon)
     r = F.radians("wind_direction")
     agg = s.groupBy(hour_bucket("datetime_utc").alias("datetime_utc"), "station").agg(
         F.avg("temperature").alias("temperature"),

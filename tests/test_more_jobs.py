@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationkit.config import MEASURES
+from stationkit.functions.text import FIELD_PATTERN
 from stationkit.plans import logger_jobs as lj
 from stationkit.plans import network_jobs as nj
 from stationkit.plans import pipelines as pl
 from stationkit.plans import readings_jobs as rj
+from stationkit.plans import stream_jobs as sj
 from tests import brute
 from tests.frames import assert_same, to_pandas
 
@@ -138,3 +140,27 @@ def test_harmonized_schema(spark, small):
     assert {"Temperature", "Rh", "Dew", "Rain"} <= set(h.columns)
     assert not [c for c in h.columns if "Battery" in c or "Serial" in c]
     assert h.count() == lj.canonical_table(spark, small).count()
+
+
+def test_harmonized_rows_can_be_stored(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.01")
+    h = lj.harmonize_logger_files(spark, d)
+    h.write.parquet(os.path.join(scratch, "h"))
+    back = spark.read.parquet(os.path.join(scratch, "h"))
+    assert back.columns == h.columns and back.count() == lj.canonical_table(spark, d).count()
+    assert back.filter("datetime_utc is not null").count() > 0
+
+
+def test_long_quoted_fields_are_split(spark):
+    fields = ["a", "x" * 100_000, '""' * 5_000, "", "b,c"]
+    line = ",".join(f'"{f}"' for f in fields) + ",last"
+    df = spark.createDataFrame([(line,)], "line string")
+    got = df.select(F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(FIELD_PATTERN), 1)).first()[0]
+    assert got == [*(f'"{f}"' for f in fields), "last"]
+
+
+@pytest.mark.parametrize("job", [sj.stream_dedup_readings, sj.stream_readings_upsert, sj.stream_missing_counts])
+def test_streams_read_tables_stored_as_folders(spark, small, scratch, job):
+    spark.read.parquet(os.path.join(small, "readings.parquet")).repartition(3).write.parquet(os.path.join(scratch, "readings.parquet"))
+    got, want = job(spark, scratch), job(spark, small)
+    assert got.count() == want.count() > 0 and got.columns == want.columns
