@@ -145,7 +145,7 @@ def site_templates(spark: SparkSession, pages: DataFrame, min_pages: int = 3, mi
             yield pd.DataFrame({"host": batch["host"], "page_key": batch["page_key"], "subtrees": found})
 
     keyed = pages.filter("html is not null").select("host", "page_key", "html")
-    hashed = written(spark, keyed.mapInPandas(subtrees, "host string, page_key string, subtrees array<bigint>"), "subtrees")
+    hashed = written(spark, keyed.mapInPandas(subtrees, "host string, page_key binary, subtrees array<bigint>"), "subtrees")
     hashed = hashed.groupBy("host", "page_key").agg(F.any_value("subtrees").alias("subtrees"))
     size = hashed.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
     each = hashed.select("host", "page_key", F.explode("subtrees").alias("subtree"))
@@ -162,7 +162,7 @@ def main_texts(spark: SparkSession, pages: DataFrame, **options) -> DataFrame:
     URL are counted together as one site.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\s*\w+://([^/?#]*)", 1)), F.lit(""))
-    rows = pages.select("page_id", "url", "html", host.alias("host"), F.sha2(F.col("html").cast("binary"), 256).alias("page_key"))
+    rows = pages.select("page_id", "url", "html", host.alias("host"), F.unhex(F.md5(F.col("html").cast("binary"))).alias("page_key"))
     marks = site_templates(spark, rows, **options)
 
     @F.pandas_udf("string")
