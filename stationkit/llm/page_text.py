@@ -17,6 +17,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from stationkit.session import written
 from stationkit.sources.readings import read_table
@@ -54,14 +55,14 @@ SPACE = re.compile(r"\s+")
 class PageReader(HTMLParser):
     """Collects blocks of text and hashes of subtrees in one pass, without keeping the tree."""
 
-    def __init__(self, templates: frozenset[int] = frozenset()) -> None:
+    def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.templates = templates
         self.stack: list[tuple[str, bool, bool, int, list[bytes]]] = []  # tag, skipped, in main, first block, parts
         self.skipped = self.in_main = self.has_main = False
         self.blocks: list[tuple[bool, str]] = []
         self.words: list[str] = []
         self.hashes: set[int] = set()
+        self.spans: list[tuple[int, int, int]] = []  # hash of a subtree with text, its first block, the block after it
 
     def end_block(self) -> None:
         if self.words:
@@ -112,8 +113,8 @@ class PageReader(HTMLParser):
                 self.stack[-1][4].append(mark.to_bytes(8, "little", signed=True))
             if not self.in_main and tag not in MAIN and tag not in INLINE:
                 self.hashes.add(mark)
-                if mark in self.templates:
-                    self.blocks[first:] = [b for b in self.blocks[first:] if b[0]]
+                if first < len(self.blocks):
+                    self.spans.append((mark, first, len(self.blocks)))
 
     def handle_data(self, data: str) -> None:
         if self.stack:
@@ -132,26 +133,68 @@ class PageReader(HTMLParser):
         return "\n\n".join(text for main, text in self.blocks if main or not self.has_main)
 
 
-def site_templates(spark: SparkSession, pages: DataFrame, min_pages: int = 3, min_share: float = 0.3) -> DataFrame:
-    """Templates to delete from each page: ``host``, ``page_key`` and ``templates``.
+READ = (
+    StructType()
+    .add("text", StringType())
+    .add("blocks", ArrayType(StringType()))
+    .add("subtrees", ArrayType(LongType()))
+    .add("span_subtrees", ArrayType(LongType()))
+    .add("span_starts", ArrayType(IntegerType()))
+    .add("span_ends", ArrayType(IntegerType()))
+)
+
+
+@F.pandas_udf(READ)
+def read_page(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """What one pass over a page finds: its text if it has a main element, else the blocks to choose from."""
+    for htmls in batches:
+        found = []
+        for html in htmls:
+            page = PageReader().read(html or "")
+            if page.has_main or not page.blocks:
+                text, blocks, spans = page.text(), [], []
+            else:
+                text, blocks, spans = None, [text for _, text in page.blocks], page.spans
+            found.append((text, blocks, sorted(page.hashes), *([span[n] for span in spans] for n in range(3))))
+        yield pd.DataFrame(found, columns=READ.names)
+
+
+@F.pandas_udf(StringType())
+def without_templates(
+    blocks: pd.Series, subtrees: pd.Series, starts: pd.Series, ends: pd.Series, templates: pd.Series
+) -> pd.Series:
+    """The blocks outside all template subtrees, as one text."""
+    texts = []
+    for page, marks, firsts, lasts, drop in zip(blocks, subtrees, starts, ends, templates):
+        drop = set() if drop is None else set(drop)
+        # Subtrees nest, so the widest one from a block on covers the others that start there.
+        until: dict[int, int] = {}
+        for mark, first, last in zip(marks, firsts, lasts):
+            if mark in drop:
+                until[first] = max(last, until.get(first, 0))
+        kept, end = [], 0
+        for n, text in enumerate(page):
+            end = max(end, until.get(n, 0))
+            if n >= end:
+                kept.append(text)
+        texts.append("\n\n".join(kept))
+    return pd.Series(texts, dtype=object)
+
+
+def site_templates(read: DataFrame, min_pages: int = 3, min_share: float = 0.3) -> DataFrame:
+    """Templates to delete from pages without a main element: ``host``, ``page_key`` and ``templates``.
 
     A subtree is a template of a host if it stands on at least ``min_pages`` different pages and
     on the share ``min_share`` of them.  Exact copies of a page count once.
     """
-
-    def subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [sorted(PageReader().read(html).hashes) for html in batch["html"]]
-            yield pd.DataFrame({"host": batch["host"], "page_key": batch["page_key"], "subtrees": found})
-
-    keyed = pages.filter("html is not null").select("host", "page_key", "html")
-    hashed = written(spark, keyed.mapInPandas(subtrees, "host string, page_key binary, subtrees array<bigint>"), "subtrees")
-    hashed = hashed.groupBy("host", "page_key").agg(F.any_value("subtrees").alias("subtrees"))
-    size = hashed.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
-    each = hashed.select("host", "page_key", F.explode("subtrees").alias("subtree"))
+    once = read.filter("has_html").groupBy("host", "page_key")
+    pages = once.agg(F.any_value("subtrees").alias("subtrees"), F.any_value(F.col("text").isNull()).alias("unsure"))
+    size = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+    each = pages.select("host", "page_key", "unsure", F.explode("subtrees").alias("subtree"))
     often = each.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= min_pages)
     often = often.join(size, "host").filter(F.col("pages") >= min_share * F.col("host_pages")).select("host", "subtree")
-    return each.join(often, ["host", "subtree"]).groupBy("host", "page_key").agg(F.collect_list("subtree").alias("templates"))
+    found = each.filter("unsure").join(often, ["host", "subtree"])
+    return found.groupBy("host", "page_key").agg(F.collect_list("subtree").alias("templates"))
 
 
 def main_texts(spark: SparkSession, pages: DataFrame, **options) -> DataFrame:
@@ -160,18 +203,20 @@ def main_texts(spark: SparkSession, pages: DataFrame, **options) -> DataFrame:
     Blocks come in page order with an empty line between them; white space within a block is one
     space.  NULL html and pages without text give an empty text.  Pages without a host in their
     URL are counted together as one site.
+
+    Each page is parsed once, where it is read.  Only the blocks of pages without a main element
+    move, to meet the templates of their site.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\s*\w+://([^/?#]*)", 1)), F.lit(""))
-    rows = pages.select("page_id", "url", "html", host.alias("host"), F.unhex(F.md5(F.col("html").cast("binary"))).alias("page_key"))
-    marks = site_templates(spark, rows, **options)
-
-    @F.pandas_udf("string")
-    def extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for htmls, templates in batches:
-            texts = [PageReader(frozenset(t if t is not None else ())).read(h).text() if h else "" for h, t in zip(htmls, templates)]
-            yield pd.Series(texts, dtype=object)
-
-    found = rows.join(marks, ["host", "page_key"], "left").select("page_id", "url", extract("html", "templates").alias("text"))
+    page_key = F.unhex(F.md5(F.col("html").cast("binary")))
+    rows = pages.select(
+        "page_id", "url", host.alias("host"), page_key.alias("page_key"), F.col("html").isNotNull().alias("has_html"), read_page("html").alias("read")
+    )
+    read = written(spark, rows.select("page_id", "url", "host", "page_key", "has_html", "read.*"), "pages-read")
+    unsure = read.filter("text is null").join(site_templates(read, **options), ["host", "page_key"], "left")
+    chosen = without_templates("blocks", "span_subtrees", "span_starts", "span_ends", "templates")
+    sure = read.filter("text is not null").select("page_id", "url", "text")
+    found = sure.unionByName(unsure.select("page_id", "url", chosen.alias("text")))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
