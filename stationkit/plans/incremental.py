@@ -2,63 +2,46 @@
 
 from __future__ import annotations
 
-import json
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationkit.config import HOURLY_MAX_OFFSET_MINUTES
 from stationkit.functions.timestamps import hour_bucket, in_first_half_hour
 from stationkit.operators.rollup import hourly_rollup
+from stationkit.session import written
 from stationkit.sources import stored
 
 
-def touched_keys(readings: DataFrame, since: datetime, max_offset_minutes: int = HOURLY_MAX_OFFSET_MINUTES) -> DataFrame:
+def touched_keys(readings: DataFrame, since: datetime | Column, max_offset_minutes: int = HOURLY_MAX_OFFSET_MINUTES) -> DataFrame:
     """(station, hour) of every reading landed after ``since`` that the rollup uses."""
     t = F.col("datetime_utc")
     new = readings.filter((F.col("received_at") > F.lit(since)) & t.isNotNull() & in_first_half_hour(t, max_offset_minutes))
     return new.select("station", hour_bucket(t).alias("_hour")).distinct()
 
 
-def touched_hours(readings: DataFrame, since: datetime) -> DataFrame:
+def touched_hours(readings: DataFrame, since: datetime | Column) -> DataFrame:
     """Hourly rows for the touched hours, computed from all readings of those hours."""
     keys = touched_keys(readings, since)
     rows = readings.withColumn("_hour", hour_bucket("datetime_utc")).join(keys, ["station", "_hour"], "left_semi")
     return hourly_rollup(rows.drop("_hour"))
 
 
-def refresh_hourly(spark: SparkSession, readings: DataFrame, table_path: str, state_path: str) -> DataFrame:
+def refresh_hourly(spark: SparkSession, readings: DataFrame, table_path: str, upto: datetime | None = None) -> DataFrame:
     """Overwrite the touched hours in the stored hourly table and record the landing
-    time covered, so the next run starts from there.  Returns the refreshed rows.
+    time covered (at least ``upto``), so the next run starts from there.  Both are
+    committed together.  Returns the refreshed rows.
 
     The stored table is partitioned by UTC month; only the months holding a touched
     hour are rewritten.
     """
-    since = read_mark(spark, state_path)
-    upto = readings.agg(F.max("received_at")).first()[0]
-    if since is None:
-        fresh = hourly_rollup(readings)
-    else:
-        fresh = touched_hours(readings, since)
+    state = stored.snapshot(spark, table_path)
+    since = state["mark"] if state else None
+    covered = readings.agg(F.unix_micros(F.greatest(F.max("received_at"), F.lit(upto).cast("timestamp")))).first()[0]
+    fresh = hourly_rollup(readings) if since is None else touched_hours(readings, F.timestamp_micros(F.lit(since)))
+    fresh = written(spark, fresh, "touched-hours")
     # Rows carry the landing time they cover, so a refreshed hour beats its stored copy.
-    fresh = fresh.withColumns({"_month": F.date_format("datetime_utc", "yyyy-MM"), "_covered": F.lit(upto)})
-    if stored.exists(spark, table_path):
-        stored.merge_latest(spark, table_path, fresh, ["station", "datetime_utc"], ["_covered"], "_month")
-    else:
-        fresh.write.partitionBy("_month").parquet(table_path)
-    write_mark(spark, state_path, upto)
-    return fresh.drop("_month", "_covered")
-
-
-def read_mark(spark: SparkSession, state_path: str) -> datetime | None:
-    """Landing time covered by the last refresh, or None before the first one."""
-    if not stored.exists(spark, state_path):
-        return None
-    row = spark.read.json(state_path).first()
-    return datetime.fromisoformat(row["covered_until"]) if row and row["covered_until"] else None
-
-
-def write_mark(spark: SparkSession, state_path: str, upto: datetime | None) -> None:
-    doc = json.dumps({"covered_until": upto.isoformat() if upto else None})
-    spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(state_path)
+    rows = fresh.withColumns({"_month": F.date_format("datetime_utc", "yyyy-MM"), "_covered": F.lit(covered).cast("bigint")})
+    stored.merge_latest(spark, table_path, rows, ["station", "datetime_utc"], ["_covered"], "_month", mark=covered)
+    return fresh

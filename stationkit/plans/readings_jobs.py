@@ -330,13 +330,23 @@ def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_hourly_refresh(
-    spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 12, 1, tzinfo=timezone.utc)
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = datetime(2024, 12, 1, tzinfo=timezone.utc),
+    table_path: str | None = None,
 ) -> DataFrame:
-    """Hourly rows touched by readings landed after ``since``, recomputed from all
-    readings of those hours (see :func:`stationkit.plans.incremental.refresh_hourly`)."""
-    from stationkit.plans.incremental import touched_hours
+    """Bring a stored hourly table up to date and return the hours that changed,
+    recomputed from all their readings.  A new table is first filled with what had
+    landed by ``since``; a stored one goes on from the landing time it covers."""
+    from stationkit.plans.incremental import refresh_hourly
+    from stationkit.sources import stored
 
-    return touched_hours(_readings(spark, data_dir), since)
+    r = _readings(spark, data_dir)
+    path = table_path or run_dir(spark, "hourly-table")
+    if stored.snapshot(spark, path) is None:
+        landed = F.coalesce(F.col("received_at") <= F.lit(since), F.lit(True))
+        refresh_hourly(spark, r.filter(landed), path, upto=since)
+    return refresh_hourly(spark, r, path)
 
 
 def cleaning_stage_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,23 @@
-"""Stored tables: keyed merges into partitioned Parquet folders.
+"""Stored tables: keyed merges and partition replacement that survive a stop.
 
-A merge reads only the partitions the update touches, keeps the winning row per
-key, and rewrites just those partitions (dynamic partition overwrite).  The
-winner is chosen with ``max_by`` over an ordering struct, a plain aggregate with
-partial aggregation, so a replayed batch changes nothing.
+A change writes the touched partitions to a new folder and then commits a small list that
+says which folder holds each partition.  Readers follow the newest complete list, so a
+change counts as a whole or not at all, and a run that was stopped is simply run again.
+Replaced partitions stay on disk for readers that still use them.  One writer at a time.
+
+The winner of a merge is chosen with ``max_by`` over an ordering struct, a plain aggregate
+with partial aggregation, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,11 +37,35 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created in the same run (staging data only)."""
+    """Delete a folder that the caller made in the same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
 
 
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    fs, p = _fs(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(p) or [])
+
+
+def snapshot(spark: SparkSession, path: str) -> dict | None:
+    """The newest committed state of the table at ``path``, or None before the first commit:
+    ``folders`` (the version that holds each partition), ``schema`` and ``mark``."""
+    done = _matching(spark, f"{path}/commits/*/_SUCCESS")
+    return json.loads(spark.read.text(done[-1].removesuffix("/_SUCCESS")).first()[0]) if done else None
+
+
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the table at ``path`` as last committed."""
+    state = snapshot(spark, path)
+    if state is None:
+        raise FileNotFoundError(f"no stored table at {path}")
+    schema = StructType.fromJson(state["schema"])
+    files = [f"{path}/data/{version}/{part}" for part, version in state["folders"].items()]
+    if not files:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*files).select(*schema.names)
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` tuple per key (all its values, NULLs included)."""
     cols = [c for c in df.columns]
@@ -51,36 +80,36 @@ def merge_latest(
     key: Sequence[str],
     order: Sequence[str],
     partition_col: str,
+    mark: int | None = None,
 ) -> None:
     """Upsert ``updates`` into the table at ``path``: per key the row with the greatest
     ``order`` wins, stored rows included.  ``updates`` must carry ``partition_col``,
     a function of the key, so a key never moves between partitions."""
-    if not exists(spark, path):
-        latest_per_key(updates, key, order).write.partitionBy(partition_col).parquet(path)
-        return
-    stored = spark.read.parquet(path)
-    # The touched partitions (months or days) are a short list; filtering on it
-    # prunes the stored table's folders at planning time.
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    old = stored.filter(F.col(partition_col).isin(touched))
-    merged = latest_per_key(old.unionByName(updates.select(*stored.columns)), key, order)
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    merged.write.parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    remove_own(spark, staging)
-
-
-def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_cols: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``rows`` (others are kept)."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    rows = updates
+    if snapshot(spark, path) is not None:
+        # The touched partitions (months or days) are a short list; filtering on it
+        # prunes the stored table's folders at planning time.
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        old = read(spark, path).filter(F.col(partition_col).isin(touched))
+        rows = old.unionByName(updates.select(*old.columns))
+    replace_partitions(spark, path, latest_per_key(rows, key, order), [partition_col], mark)
+
+
+def replace_partitions(
+    spark: SparkSession, path: str, rows: DataFrame, partition_cols: Sequence[str], mark: int | None = None
+) -> None:
+    """Replace the partitions present in ``rows`` and keep the others.  ``mark`` is a number
+    committed with them, such as the landing time covered; None keeps the last one."""
+    state = snapshot(spark, path) or {"folders": {}, "mark": None}
+    version = f"_stored={uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_cols).parquet(f"{path}/data/{version}")
+    found = _matching(spark, "/".join([path, "data", version, *(f"{c}=*" for c in partition_cols)]))
+    parts = {"/".join(f.split("/")[-len(partition_cols):]): version for f in found}
+    doc = {
+        "folders": state["folders"] | parts,
+        "schema": rows.schema.jsonValue(),
+        "mark": state["mark"] if mark is None else mark,
+    }
+    # A commit that was stopped keeps its number but never counts.
+    number = max((int(f.rsplit("/", 1)[1]) for f in _matching(spark, f"{path}/commits/*")), default=0) + 1
+    spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.text(f"{path}/commits/{number:010d}")

@@ -52,7 +52,7 @@ def readings_upsert_stream(spark: SparkSession, stream: DataFrame, out: str) ->
         stored.merge_latest(spark, table, rows, ["station", "datetime_utc"], ["received_at", "reading_id"], "_month")
 
     run_batches(stream, handle, f"{out}/checkpoint")
-    return spark.read.parquet(table).select(*UPSERT_COLUMNS)
+    return stored.read(spark, table).select(*UPSERT_COLUMNS)
 
 
 def dedup_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
@@ -161,7 +161,7 @@ def hourly_rollup_stream(spark: SparkSession, stream: DataFrame, out: str) -> Da
         stored.merge_latest(spark, table, rows, ["station", "datetime_utc"], ["_batch"], "_month")
 
     run_batches(agg, handle, f"{out}/checkpoint", output_mode="update")
-    return spark.read.parquet(table).select("datetime_utc", "station", *MEASURES)
+    return stored.read(spark, table).select("datetime_utc", "station", *MEASURES)
 
 
 # ------------------------------------------------------------------ files

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from stationkit.operators.clusters import microclimate_clusters
 from stationkit.operators.fire_risk import daily_fire_risk
 from stationkit.operators.rollup import hourly_rollup
-from stationkit.plans.incremental import refresh_hourly, touched_hours
-from stationkit.plans.readings_jobs import _readings
+from stationkit.plans.incremental import touched_hours
+from stationkit.plans.readings_jobs import _readings, incremental_hourly_refresh
+from stationkit.sources import stored
 from tests.frames import assert_same, to_pandas
 
 SINCE = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
@@ -26,13 +27,16 @@ def test_replacing_touched_hours_gives_the_full_rollup(spark, data_root):
     assert_same(pd.concat([kept, fresh]), to_pandas(hourly_rollup(r)))
 
 
-def test_refresh_hourly_maintains_a_stored_table(spark, data_root, scratch):
-    r = _readings(spark, os.path.join(data_root, "sf0.001"))
-    table, mark = os.path.join(scratch, "hourly"), os.path.join(scratch, "mark")
-    refresh_hourly(spark, r.filter(F.col("received_at") <= F.lit(SINCE)), table, mark)
-    refresh_hourly(spark, r, table, mark)
-    got = spark.read.parquet(table).select(*hourly_rollup(r).columns)
-    assert_same(to_pandas(got), to_pandas(hourly_rollup(r)))
+def test_refresh_maintains_a_stored_table(spark, data_root, scratch):
+    folder, table = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "hourly")
+    r = _readings(spark, folder)
+    fresh = incremental_hourly_refresh(spark, folder, SINCE, table)
+    assert_same(to_pandas(fresh), to_pandas(touched_hours(r, SINCE)))
+    whole = to_pandas(hourly_rollup(r))
+    assert_same(to_pandas(stored.read(spark, table).select(*whole.columns)), whole)
+    # Nothing has landed since, so the next run changes nothing.
+    assert incremental_hourly_refresh(spark, folder, SINCE, table).count() == 0
+    assert_same(to_pandas(stored.read(spark, table).select(*whole.columns)), whole)
 
 
 def _fosberg(t_c, rh, wind_kmh):
