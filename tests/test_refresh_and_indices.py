@@ -77,3 +77,15 @@ def test_microclimate_clusters_flag_an_outlier(spark):
     out = to_pandas(microclimate_clusters(df, k=2)).set_index("station")
     assert out.loc["S5", "distinct"] and out.loc["S5", "cluster_size"] == 1
     assert out.drop("S5")["cluster"].nunique() == 1
+
+
+def test_microclimate_clusters_keep_stations_they_cannot_place(spark):
+    # made-up stations: A and B are complete, C has one day, D never reports humidity
+    t0 = dt.datetime(2024, 7, 1)
+    rows = [(s, t0 + dt.timedelta(days=d), 10.0 + d, None if s == "D" else 50.0, 5.0, 0.0) for s in "ABD" for d in range(8)]
+    rows.append(("C", t0, 10.0, 50.0, 5.0, 0.0))
+    df = spark.createDataFrame(rows, "station string, datetime_utc timestamp, temperature double, rh double, wind_speed double, rain double")
+    for some, placed in ((df, {"A", "B"}), (df.filter("station in ('C', 'D')"), set())):
+        out = {r.station: r for r in microclimate_clusters(some).collect()}
+        assert {s for s, r in out.items() if r.cluster is not None} == placed
+        assert out["C"].unclustered_reason == "few_days" and out["D"].unclustered_reason == "incomplete_profile"
