@@ -3,7 +3,8 @@
 Lines are parsed by a tree of fixed depth, as log parsers do: first by their number of
 tokens, then by their leading tokens, tokens with digits counting as variable.  Lines in
 one leaf share a template where they agree: a token that too few texts have at its place
-is a variable field.  Only leaves that enough texts reach are looked into, so almost all
+is a variable field.  The leading tokens say nothing there, as the leaf fixes them, so lines
+that differ need several constant tokens after those.  Only leaves that enough texts reach are looked into, so almost all
 prose leaves the job after the first count.
 """
 
@@ -21,6 +22,8 @@ from stationkit.sources.readings import read_table
 #: A token with a digit stands for any value.  Looking only at token starts keeps this linear.
 VARIABLE = r"(?<![^ \n])[^ \n0-9]*+[0-9][^ \n]*+"
 FIELD = "<*>"
+#: Constant tokens that lines of one template share after the leading ones, at least.
+LEAST_CONSTANT = 3
 
 
 def masked_lines(text: Column) -> Column:
@@ -52,7 +55,8 @@ def recurring_lines(
     The text with the smallest ``doc_id`` that has a template is left out, so one copy of
     everything stays in the corpus.  Exact copies of a document count as one text; removing
     those is a matter for whole documents.  A template needs constant tokens for at least
-    the share ``agreement`` of its places.  Lines under ``min_tokens`` tokens are never
+    the share ``agreement`` of its places after the first ``depth``; one whose lines differ
+    only in tokens with digits needs them for that share of all its places.  Lines under ``min_tokens`` tokens are never
     templates: they recur by chance.
     """
     lines = _lines(docs, depth, min_tokens)
@@ -75,12 +79,16 @@ def recurring_lines(
     matched = tokens.join(constant, ["leaf", "place", "token"], "left")
     fixed = F.col("support").isNotNull() & (F.col("token") != FIELD)
     shape = F.bit_xor(F.xxhash64("place", F.when(fixed, F.col("token")).otherwise(FIELD)))
-    templates = (
-        matched.groupBy("leaf", "line_key")
-        .agg(F.xxhash64("leaf", shape).alias("template"), F.avg(fixed.cast("int")).alias("agree"))
-        .filter(F.col("agree") >= agreement)
-        .select("line_key", "template")
+    later = F.col("place") >= depth
+    templates = matched.groupBy("leaf", "line_key").agg(
+        F.xxhash64("leaf", shape).alias("shape"),
+        F.count_if(fixed & later).alias("constant"),
+        F.count_if(later).alias("later"),
+        F.avg((F.col("token") != FIELD).cast("int")).alias("agree"),
     )
+    alike = (F.col("constant") >= LEAST_CONSTANT) & (F.col("constant") >= agreement * F.col("later"))
+    template = F.when(alike, F.col("shape")).when(F.col("agree") >= agreement, F.col("line_key"))
+    templates = templates.select("line_key", template.alias("template")).filter("template is not null")
 
     found = places.join(shared, "leaf", "left_semi").join(templates, "line_key")
     found = written(spark, found.select("text_key", "line_no", "template", "doc_id"), "template-lines")

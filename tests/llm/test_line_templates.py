@@ -51,3 +51,14 @@ def test_exact_copies_count_as_one_text_and_odd_rows_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert sorted(map(str, lt.without_recurring_lines(spark, docs).collect())) == sorted(map(str, docs.collect()))
     assert lt.without_recurring_lines(spark, docs.limit(0)).count() == 0
+
+
+def cut_texts(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return [r.text for r in lt.without_recurring_lines(spark, docs).orderBy("doc_id").collect()]
+
+
+def test_lines_that_only_begin_alike_stay(spark):
+    ends = ["dark night", "good idea", "long road", "red door", "cold day", "quiet place", "new start"]
+    texts = [f"It was a {end}\nIt was a {end.split()[0]} thing number{end[0]}" for end in ends]
+    assert cut_texts(spark, texts) == texts
