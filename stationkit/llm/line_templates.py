@@ -2,10 +2,9 @@
 
 Lines are parsed by a tree of fixed depth, as log parsers do: first by their number of
 tokens, then by their leading tokens, tokens with digits counting as variable.  Lines in
-one leaf share a template where they agree: a token that too few texts have at its place
-is a variable field.  The leading tokens say nothing there, as the leaf fixes them, so lines
-that differ need several constant tokens after those.  Only leaves that enough texts reach are looked into, so almost all
-prose leaves the job after the first count.
+one leaf share a template where their most widespread tokens agree; the rest are variable
+fields.  The leading tokens say nothing there, as the leaf fixes them, so lines that differ
+need several constant tokens after those.  Only leaves that enough texts reach are looked into.
 """
 
 from __future__ import annotations
@@ -39,11 +38,46 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
-def _lines(docs: DataFrame, depth: int, min_tokens: int) -> DataFrame:
-    """One row per line of at least ``min_tokens`` tokens: text, place, leaf and masked tokens."""
+def _lines(docs: DataFrame, depth: int, min_tokens: int, agreement: float) -> DataFrame:
+    """One row per line of at least ``min_tokens`` tokens: text, place, leaf and masked tokens.
+
+    ``whole`` tells whether the line is a template by itself.  Lines too short to differ from
+    others of their template have no leaf.
+    """
     rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.posexplode(masked_lines(F.col("text"))).alias("line_no", "tokens"))
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))
-    return rows.filter(F.size("tokens") >= min_tokens).select("*", leaf.alias("leaf"), F.xxhash64("tokens").alias("line_key"))
+    size = F.size("tokens")
+    leaf = F.when(size > depth + LEAST_CONSTANT, F.xxhash64(size, F.slice("tokens", 1, depth)))
+    whole = F.size(F.array_remove("tokens", FIELD)) >= agreement * size
+    return rows.filter(size >= min_tokens).select("*", leaf.alias("leaf"), F.xxhash64("tokens").alias("line_key"), whole.alias("whole"))
+
+
+def line_templates(spark: SparkSession, lines: DataFrame, counts: DataFrame, depth: int, agreement: float) -> DataFrame:
+    """``line_key`` and ``template`` of lines that differ from others and yet follow one template.
+
+    ``counts`` has the number of ``texts`` of every distinct line and how many it ``needs``.  A line's
+    most widespread tokens after the leading ones name its template.  The values of a variable
+    field are each rarer than the constant tokens around them, in a small corpus and in a large one.
+    """
+    leaves = counts.filter("leaf is not null").groupBy("leaf").agg(F.sum("texts").alias("texts"), F.count(F.lit(1)).alias("forms"), F.min("needs").alias("least"))
+    leaves = written(spark, leaves.filter("texts >= least and forms > 1").select("leaf", "least"), "shared-leaves")
+    # The distinct lines of those leaves, token by token, weighted by their texts.
+    forms = lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line_key").agg(F.any_value("tokens").alias("tokens"))
+    later = F.slice("tokens", depth + 1, F.greatest(F.size("tokens") - depth, F.lit(0)))
+    constant = F.greatest(F.lit(LEAST_CONSTANT), F.ceil(agreement * F.size(later))).cast("int")
+    forms = forms.join(leaves, "leaf").join(counts.select("line_key", "texts"), "line_key")
+    forms = written(spark, forms.select("leaf", "line_key", "texts", "least", constant.alias("constant"), later.alias("tokens")), "line-forms")
+    tokens = forms.select("leaf", "line_key", "texts", "least", "constant", F.posexplode("tokens").alias("place", "token"))
+    tokens = tokens.filter(F.col("token") != FIELD).withColumn("token", F.xxhash64("token"))
+    # What fewer texts have than a template needs can't be constant in one.
+    spread = tokens.groupBy("leaf", "place", "token").agg(F.sum("texts").alias("spread"), F.min("least").alias("least"))
+    spread = spread.filter("spread >= least").drop("least")
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("spread")).alias("rank"), "place", "token")))
+    named = tokens.join(spread, ["leaf", "place", "token"]).groupBy("leaf", "line_key", "texts", "least", "constant").agg(ranked.alias("ranked"))
+    named = named.filter(F.size("ranked") >= F.col("constant"))
+    named = named.withColumn("template", F.xxhash64("leaf", F.slice("ranked", F.lit(1), F.col("constant"))))
+    named = written(spark, named.select("line_key", "texts", "least", "template"), "line-templates")
+    often = named.groupBy("template").agg(F.sum("texts").alias("texts"), F.min("least").alias("least")).filter("texts >= least")
+    return named.select("line_key", "template").join(often, "template", "left_semi")
 
 
 def recurring_lines(
@@ -56,46 +90,26 @@ def recurring_lines(
     everything stays in the corpus.  Exact copies of a document count as one text; removing
     those is a matter for whole documents.  A template needs constant tokens for at least
     the share ``agreement`` of its places after the first ``depth``; one whose lines differ
-    only in tokens with digits needs them for that share of all its places.  Lines under ``min_tokens`` tokens are never
-    templates: they recur by chance.
+    only in tokens with digits needs them for that share of all its places.  Lines under
+    ``min_tokens`` tokens are never templates: they recur by chance.
     """
-    lines = _lines(docs, depth, min_tokens)
-    places = written(
-        spark,
-        lines.groupBy("text_key", "line_no").agg(F.min("doc_id").alias("doc_id"), F.any_value("leaf").alias("leaf"), F.any_value("line_key").alias("line_key")),
-        "lines",
-    )
-    # Per leaf and line, the number of texts; leaves that few texts reach hold no template.
-    in_text = places.groupBy("leaf", "line_key", "text_key").agg(F.min("doc_id").alias("doc_id"))
-    shared = in_text.groupBy("leaf").agg(F.count_distinct("text_key").alias("texts")).filter(F.col("texts") >= min_texts).select("leaf")
-    shared = written(spark, shared, "shared-leaves")
-    counts = in_text.join(shared, "leaf", "left_semi").groupBy("leaf", "line_key").agg(F.count(F.lit(1)).alias("texts"))
-
-    # The distinct lines of those leaves, token by token, weighted by their texts.
-    forms = lines.join(shared, "leaf", "left_semi").groupBy("leaf", "line_key").agg(F.any_value("tokens").alias("tokens"))
-    forms = written(spark, forms.join(counts, ["leaf", "line_key"]), "line-forms")
-    tokens = forms.select("leaf", "line_key", "texts", F.posexplode("tokens").alias("place", "token"))
-    constant = tokens.groupBy("leaf", "place", "token").agg(F.sum("texts").alias("support")).filter(F.col("support") >= min_texts)
-    matched = tokens.join(constant, ["leaf", "place", "token"], "left")
-    fixed = F.col("support").isNotNull() & (F.col("token") != FIELD)
-    shape = F.bit_xor(F.xxhash64("place", F.when(fixed, F.col("token")).otherwise(FIELD)))
-    later = F.col("place") >= depth
-    templates = matched.groupBy("leaf", "line_key").agg(
-        F.xxhash64("leaf", shape).alias("shape"),
-        F.count_if(fixed & later).alias("constant"),
-        F.count_if(later).alias("later"),
-        F.avg((F.col("token") != FIELD).cast("int")).alias("agree"),
-    )
-    alike = (F.col("constant") >= LEAST_CONSTANT) & (F.col("constant") >= agreement * F.col("later"))
-    template = F.when(alike, F.col("shape")).when(F.col("agree") >= agreement, F.col("line_key"))
-    templates = templates.select("line_key", template.alias("template")).filter("template is not null")
-
-    found = places.join(shared, "leaf", "left_semi").join(templates, "line_key")
-    found = written(spark, found.select("text_key", "line_no", "template", "doc_id"), "template-lines")
+    lines = _lines(docs, depth, min_tokens, agreement)
+    own = [F.any_value(c).alias(c) for c in ("leaf", "line_key", "whole")]
+    places = written(spark, lines.groupBy("text_key", "line_no").agg(F.min("doc_id").alias("doc_id"), *own), "lines")
+    in_text = places.groupBy("leaf", "line_key", "text_key").agg(F.any_value("whole").alias("whole"))
+    counts = in_text.groupBy("leaf", "line_key").agg(F.count(F.lit(1)).alias("texts"), F.any_value("whole").alias("whole"))
+    counts = written(spark, counts.withColumn("needs", F.lit(min_texts)), "line-counts")
+
+    # A template that lines with other words share covers the line's own count.
+    same = counts.filter("whole and texts >= needs").select("line_key")
+    templates = same.join(line_templates(spark, lines, counts, depth, agreement), "line_key", "full")
+    templates = templates.select("line_key", F.coalesce("template", "line_key").alias("template"))
+    found = places.join(templates, "line_key").join(counts.select("line_key", "needs"), "line_key")
+    found = written(spark, found.select("text_key", "line_no", "template", "doc_id", "needs"), "template-lines")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
-    often = found.groupBy("template").agg(F.count_distinct("text_key").alias("texts"), first.alias("first")).filter(F.col("texts") >= min_texts)
-    drop = found.join(often.select("template", F.col("first.text_key").alias("first_key")), "template")
-    return drop.filter(F.col("text_key") != F.col("first_key")).select("text_key", "line_no", "template")
+    often = found.groupBy("template").agg(F.count_distinct("text_key").alias("texts"), first.alias("first"), F.min("needs").alias("needs"))
+    often = often.filter("texts >= needs").select("template", F.col("first.text_key").alias("first_key"))
+    return found.join(often, "template").filter(F.col("text_key") != F.col("first_key")).select("text_key", "line_no", "template")
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:

@@ -62,3 +62,11 @@ def test_lines_that_only_begin_alike_stay(spark):
     ends = ["dark night", "good idea", "long road", "red door", "cold day", "quiet place", "new start"]
     texts = [f"It was a {end}\nIt was a {end.split()[0]} thing number{end[0]}" for end in ends]
     assert cut_texts(spark, texts) == texts
+
+
+def test_templates_are_found_however_often_each_value_of_a_field_occurs(spark):
+    names, towns = ["Ada", "Bob", "Cy", "Di", "Eve", "Flo"], ["Ulm", "Bonn", "Kiel", "Jena", "Trier", "Essen"]
+    notices = [f"This page was written by {name} from {town} for our readers" for name in names for town in towns]
+    assert cut_texts(spark, [f"{n}\nOwn{chr(97 + i % 26)}{i // 26}" for i, n in enumerate(notices)])[1:] == [
+        f"Own{chr(97 + i % 26)}{i // 26}" for i in range(1, len(notices))
+    ]
