@@ -9,7 +9,7 @@ need several constant tokens after those.  Only leaves that enough texts reach a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,14 +23,24 @@ VARIABLE = r"(?<![^ \n])[^ \n0-9]*+[0-9][^ \n]*+"
 FIELD = "<*>"
 #: Constant tokens that lines of one template share after the leading ones, at least.
 LEAST_CONSTANT = 3
+#: (words, texts): a line of at least so many words recurs if it stands in so many texts.  Short
+#: lines such as "Yes." meet by chance, long ones hardly ever.
+TEXTS_NEEDED = ((50, 2), (20, 3), (3, 5), (2, 50), (1, 100))
+#: Bytes that count as a word where no spaces part the words.
+WORD_BYTES = 12
 
 
 def masked_lines(text: Column) -> Column:
-    """The tokens of every line of a text, as an array of arrays; ``<*>`` for tokens with digits."""
+    """Every line of a text, in an array: ``exact``, a hash, ``bytes``, its length, and ``tokens``, with ``<*>`` for those with digits."""
     # Most texts need neither replacement, and looking for the need is much cheaper.
     text = F.when(text.rlike(r"[\t\x0B-\r]|  "), F.regexp_replace(text, r"[\t\x0B-\r ]+", " ")).otherwise(text)
-    text = F.when(text.rlike("[0-9]"), F.regexp_replace(text, VARIABLE, FIELD)).otherwise(text)
-    return F.transform(F.split(text, "\n"), lambda line: F.split(F.trim(line), " "))
+    masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, VARIABLE, FIELD)).otherwise(text)
+
+    def line(exact: Column, tokens: Column) -> Column:
+        exact = F.trim(exact)
+        return F.struct(F.xxhash64(exact).alias("exact"), F.octet_length(exact).alias("bytes"), F.split(F.trim(tokens), " ").alias("tokens"))
+
+    return F.zip_with(F.split(text, "\n"), F.split(masked, "\n"), line)
 
 
 def text_key(text: Column) -> Column:
@@ -38,17 +48,22 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
-def _lines(docs: DataFrame, depth: int, min_tokens: int, agreement: float) -> DataFrame:
-    """One row per line of at least ``min_tokens`` tokens: text, place, leaf and masked tokens.
+def _lines(docs: DataFrame, depth: int, agreement: float, texts_needed: Sequence[tuple[int, int]]) -> DataFrame:
+    """One row per line that isn't blank: text, place, leaf, masked tokens and the number of texts it ``needs``.
 
-    ``whole`` tells whether the line is a template by itself.  Lines too short to differ from
-    others of their template have no leaf.
+    Lines with equal ``line_key`` are the same but for tokens with digits, or wholly the same
+    where such tokens leave too little else.  Lines too short to differ from others of their
+    template have no leaf.
     """
-    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.posexplode(masked_lines(F.col("text"))).alias("line_no", "tokens"))
+    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.posexplode(masked_lines(F.col("text"))).alias("line_no", "line"))
+    rows = rows.select("doc_id", "text_key", "line_no", "line.*").filter("bytes > 0")
     size = F.size("tokens")
     leaf = F.when(size > depth + LEAST_CONSTANT, F.xxhash64(size, F.slice("tokens", 1, depth)))
-    whole = F.size(F.array_remove("tokens", FIELD)) >= agreement * size
-    return rows.filter(size >= min_tokens).select("*", leaf.alias("leaf"), F.xxhash64("tokens").alias("line_key"), whole.alias("whole"))
+    mostly_constant = F.size(F.array_remove("tokens", FIELD)) >= agreement * size
+    line_key = F.when(mostly_constant, F.xxhash64("tokens")).otherwise(F.col("exact"))
+    words = F.greatest(size, F.floor(F.col("bytes") / WORD_BYTES))
+    needs = F.coalesce(*[F.when(words >= least, F.lit(texts)) for least, texts in sorted(texts_needed, reverse=True)])
+    return rows.select("doc_id", "text_key", "line_no", "tokens", leaf.alias("leaf"), line_key.alias("line_key"), needs.alias("needs"))
 
 
 def line_templates(spark: SparkSession, lines: DataFrame, counts: DataFrame, depth: int, agreement: float) -> DataFrame:
@@ -81,31 +96,31 @@ def line_templates(spark: SparkSession, lines: DataFrame, counts: DataFrame, dep
 
 
 def recurring_lines(
-    spark: SparkSession, docs: DataFrame, min_texts: int = 5, depth: int = 3, min_tokens: int = 3, agreement: float = 0.6
+    spark: SparkSession, docs: DataFrame, depth: int = 3, agreement: float = 0.6, texts_needed: Sequence[tuple[int, int]] = TEXTS_NEEDED
 ) -> DataFrame:
-    """Lines of ``docs`` (``doc_id``, ``text``) whose template occurs in at least ``min_texts``
-    different texts: ``text_key``, ``line_no`` and ``template``, a hash.
+    """Lines of ``docs`` (``doc_id``, ``text``) whose template occurs in enough different texts
+    for its length (``texts_needed``): ``text_key``, ``line_no`` and ``template``, a hash.
 
     The text with the smallest ``doc_id`` that has a template is left out, so one copy of
     everything stays in the corpus.  Exact copies of a document count as one text; removing
     those is a matter for whole documents.  A template needs constant tokens for at least
     the share ``agreement`` of its places after the first ``depth``; one whose lines differ
-    only in tokens with digits needs them for that share of all its places.  Lines under
-    ``min_tokens`` tokens are never templates: they recur by chance.
+    only in tokens with digits needs them for that share of all its places.  Lines
+    with fewer recur only as exact copies.
     """
-    lines = _lines(docs, depth, min_tokens, agreement)
-    own = [F.any_value(c).alias(c) for c in ("leaf", "line_key", "whole")]
+    lines = _lines(docs, depth, agreement, texts_needed)
+    own = [F.any_value(c).alias(c) for c in ("leaf", "line_key", "needs")]
     places = written(spark, lines.groupBy("text_key", "line_no").agg(F.min("doc_id").alias("doc_id"), *own), "lines")
-    in_text = places.groupBy("leaf", "line_key", "text_key").agg(F.any_value("whole").alias("whole"))
-    counts = in_text.groupBy("leaf", "line_key").agg(F.count(F.lit(1)).alias("texts"), F.any_value("whole").alias("whole"))
-    counts = written(spark, counts.withColumn("needs", F.lit(min_texts)), "line-counts")
+    in_text = places.groupBy("leaf", "line_key", "text_key").agg(F.min("needs").alias("needs"))
+    counts = in_text.groupBy("leaf", "line_key").agg(F.count(F.lit(1)).alias("texts"), F.min("needs").alias("needs"))
+    counts = written(spark, counts, "line-counts")
 
     # A template that lines with other words share covers the line's own count.
-    same = counts.filter("whole and texts >= needs").select("line_key")
+    same = counts.filter("texts >= needs").select("line_key")
     templates = same.join(line_templates(spark, lines, counts, depth, agreement), "line_key", "full")
     templates = templates.select("line_key", F.coalesce("template", "line_key").alias("template"))
-    found = places.join(templates, "line_key").join(counts.select("line_key", "needs"), "line_key")
-    found = written(spark, found.select("text_key", "line_no", "template", "doc_id", "needs"), "template-lines")
+    found = places.join(templates, "line_key").select("text_key", "line_no", "template", "doc_id", "needs")
+    found = written(spark, found, "template-lines")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
     often = found.groupBy("template").agg(F.count_distinct("text_key").alias("texts"), first.alias("first"), F.min("needs").alias("needs"))
     often = often.filter("texts >= needs").select("template", F.col("first.text_key").alias("first_key"))

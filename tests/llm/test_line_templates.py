@@ -70,3 +70,12 @@ def test_templates_are_found_however_often_each_value_of_a_field_occurs(spark):
     assert cut_texts(spark, [f"{n}\nOwn{chr(97 + i % 26)}{i // 26}" for i, n in enumerate(notices)])[1:] == [
         f"Own{chr(97 + i % 26)}{i // 26}" for i in range(1, len(notices))
     ]
+
+
+def test_the_texts_needed_depend_on_the_length_of_a_line(spark):
+    chinese = "版权所有2024年本网站所有文章未经许可不得转载违者必究"
+    texts = [f"own{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(120)]
+    shared = {PASSAGE: 2, "Read more.": 60, "Share": 110, "2 / 3": 8, "No.": 90, "Go on.": 40, chinese: 5, "": 120}
+    whole = ["\n".join([text, *(line for line, n in shared.items() if i < n)]) for i, text in enumerate(texts)]
+    left = ["\n".join([text, *(line for line in ("No.", "Go on.", "") if i < shared[line])]) for i, text in enumerate(texts)]
+    assert cut_texts(spark, whole) == [whole[0], *left[1:]]
