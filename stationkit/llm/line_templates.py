@@ -30,17 +30,14 @@ TEXTS_NEEDED = ((50, 2), (20, 3), (3, 5), (2, 50), (1, 100))
 WORD_BYTES = 12
 
 
-def masked_lines(text: Column) -> Column:
-    """Every line of a text, in an array: ``exact``, a hash, ``bytes``, its length, and ``tokens``, with ``<*>`` for those with digits."""
+def masked_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text_key``, ``text`` with single spaces, and ``masked``, the same with ``<*>`` for tokens with digits."""
     # Most texts need neither replacement, and looking for the need is much cheaper.
-    text = F.when(text.rlike(r"[\t\x0B-\r]|  "), F.regexp_replace(text, r"[\t\x0B-\r ]+", " ")).otherwise(text)
+    text = F.col("text")
+    even = F.when(text.rlike(r"[\t\x0B-\r]|  "), F.regexp_replace(text, r"[\t\x0B-\r ]+", " ")).otherwise(text)
     masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, VARIABLE, FIELD)).otherwise(text)
-
-    def line(exact: Column, tokens: Column) -> Column:
-        exact = F.trim(exact)
-        return F.struct(F.xxhash64(exact).alias("exact"), F.octet_length(exact).alias("bytes"), F.split(F.trim(tokens), " ").alias("tokens"))
-
-    return F.zip_with(F.split(text, "\n"), F.split(masked, "\n"), line)
+    # In two steps, so that each text is evened out once.
+    return docs.select("doc_id", text_key(text).alias("text_key"), even.alias("text")).select("*", masked.alias("masked"))
 
 
 def text_key(text: Column) -> Column:
@@ -55,8 +52,11 @@ def _lines(docs: DataFrame, depth: int, agreement: float, texts_needed: Sequence
     where such tokens leave too little else.  Lines too short to differ from others of their
     template have no leaf.
     """
-    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.posexplode(masked_lines(F.col("text"))).alias("line_no", "line"))
-    rows = rows.select("doc_id", "text_key", "line_no", "line.*").filter("bytes > 0")
+    pairs = F.arrays_zip(F.split("text", "\n").alias("exact"), F.split("masked", "\n").alias("masked"))
+    rows = masked_texts(docs).select("doc_id", "text_key", F.posexplode(pairs).alias("line_no", "line"))
+    exact, tokens = F.trim("line.exact"), F.split(F.trim("line.masked"), " ")
+    rows = rows.select("doc_id", "text_key", "line_no", F.xxhash64(exact).alias("exact"), F.octet_length(exact).alias("bytes"), tokens.alias("tokens"))
+    rows = rows.filter("bytes > 0")
     size = F.size("tokens")
     leaf = F.when(size > depth + LEAST_CONSTANT, F.xxhash64(size, F.slice("tokens", 1, depth)))
     mostly_constant = F.size(F.array_remove("tokens", FIELD)) >= agreement * size
