@@ -33,12 +33,14 @@ INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 ROLES = set("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
-#: Words in class or id that mark boilerplate, whole or as a part between hyphens and underscores.
+#: Names in class or id that mark boilerplate.
 MARKS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer masthead menu nav navbar navigation newsletter notice notices popup promo promotion related share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that make compounds with those names, such as "site-footer"; "with-sidebar" tells of something else.
+COMPOUND = set("area bar block box button buttons container form icons items links list main media page posts section site slot top unit user wrapper".split())
 #: An opening tag ends open elements of these kinds: up to the named parents.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -52,13 +54,28 @@ CLOSES = {
 SPACE = re.compile(r"\s+")
 
 
+def marks_boilerplate(names: str) -> bool:
+    """Whether a class or id attribute has a name, or a compound of known words, that marks boilerplate."""
+    for name in names.lower().split():
+        parts = set(re.split(r"[-_]+", name))
+        if not parts.isdisjoint(MARKS) and parts <= MARKS | COMPOUND:
+            return True
+    return False
+
+
 class PageReader(HTMLParser):
-    """Collects blocks of text and hashes of subtrees in one pass, without keeping the tree."""
+    """Collects blocks of text and hashes of subtrees in one pass, without keeping the tree.
+
+    Class and id names are only hints.  So articles in elements that they mark are read as
+    well, and the longest belongs to the page's text if it is longer than all that is not marked.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool, bool, int, list[bytes]]] = []  # tag, skipped, in main, first block, parts
-        self.skipped = self.in_main = self.has_main = False
+        self.stack: list[tuple[str, bool, bool, int, list[bytes], bool, int]] = []  # tag, skipped, in main, first block, parts, marked, marked article
+        self.skipped = self.in_main = self.has_main = self.marked = False
+        self.article = 0  # number of the marked article that is open
+        self.articles: list[tuple[int, list[str]]] = []  # the block it stands before, its texts
         self.blocks: list[tuple[bool, str]] = []
         self.words: list[str] = []
         self.hashes: set[int] = set()
@@ -67,7 +84,9 @@ class PageReader(HTMLParser):
     def end_block(self) -> None:
         if self.words:
             text = SPACE.sub(" ", "".join(self.words)).strip()
-            if text:
+            if text and self.article:
+                self.articles[self.article - 1][1].append(text)
+            elif text:
                 self.blocks.append((self.in_main, text))
             self.words = []
 
@@ -86,13 +105,21 @@ class PageReader(HTMLParser):
         if tag in VOID:
             return
         named = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        marks = {w for k in ("class", "id") for part in named.get(k, "").split() for w in (part, *re.split(r"[-_]+", part))}
         drop = tag in BOILERPLATE or named.get("role") in ROLES or "hidden" in named
-        drop = drop or tag == "header" and not self.in_main or tag not in ("html", "body") and not marks.isdisjoint(MARKS)
-        self.stack.append((tag, self.skipped, self.in_main, len(self.blocks), [tag.encode()]))
+        drop = drop or tag == "header" and not (self.in_main or self.article)
+        marked = tag not in ("html", "body", "main") and any(marks_boilerplate(named.get(k, "")) for k in ("class", "id"))
+        self.stack.append((tag, self.skipped, self.in_main, len(self.blocks), [tag.encode()], self.marked, self.article))
         self.skipped = self.skipped or drop
+        self.marked = self.marked or marked
         if tag in MAIN and not self.skipped:
-            self.in_main = self.has_main = True
+            if tag == "main":
+                self.marked, self.article = False, 0
+            if not self.marked:
+                self.in_main = self.in_main or not self.article
+                self.has_main = self.has_main or not self.article
+            elif not self.article:
+                self.articles.append((len(self.blocks), []))
+                self.marked, self.article = False, len(self.articles)
 
     def handle_endtag(self, tag: str) -> None:
         for n in range(len(self.stack) - 1, -1, -1):
@@ -107,7 +134,7 @@ class PageReader(HTMLParser):
         while len(self.stack) > depth:
             if self.stack[-1][0] not in INLINE:
                 self.end_block()
-            tag, self.skipped, self.in_main, first, parts = self.stack.pop()
+            tag, self.skipped, self.in_main, first, parts, self.marked, self.article = self.stack.pop()
             mark = xxhash.xxh64_intdigest(b"\x00".join(parts)) - (1 << 63)
             if self.stack:
                 self.stack[-1][4].append(mark.to_bytes(8, "little", signed=True))
@@ -119,7 +146,7 @@ class PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.stack:
             self.stack[-1][4].append(SPACE.sub(" ", data).strip().encode("utf-8", "replace"))
-        if not self.skipped:
+        if not (self.skipped or self.marked):
             self.words.append(data)
 
     def read(self, html: str) -> "PageReader":
@@ -127,6 +154,12 @@ class PageReader(HTMLParser):
         super().close()
         self.end_elements(0)
         self.end_block()
+        at, longest = max(self.articles, key=lambda article: sum(map(len, article[1])), default=(0, []))
+        if sum(map(len, longest)) > sum(len(text) for main, text in self.blocks if main or not self.has_main):
+            self.blocks[at:at] = [(True, text) for text in longest]
+            n = len(longest)
+            self.spans = [(mark, a + n * (a >= at), b + n * (b > at)) for mark, a, b in self.spans if not a < at < b]
+            self.has_main = True
         return self
 
     def text(self) -> str:

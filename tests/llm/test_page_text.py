@@ -14,6 +14,10 @@ CASES = {
     "<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>": "a\n\nb\n\nc\n\nd\n\ne",
     "plain text": "plain text",
     "<article><p>a</b></div></p>b</article>": "a\n\nb",
+    "<article class='post category-social'><p>Text</p></article>": "Text",
+    "<div class='layout with-sidebar'><article><p>Text</p><div class='share-buttons'>Share</div></article></div>": "Text",
+    "<main><p>Intro</p><div class=widget><article class=social><h1>Title</h1><p>Text</p></article></div></main>": "Intro\n\nTitle\n\nText",
+    "<article><p>A long text</p></article><div id=comments><article class=comment>Nice!</article></div>": "A long text",
     "": "",
     "<<p>a < b && c": "<\n\na < b && c",
 }
