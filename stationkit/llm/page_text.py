@@ -3,8 +3,8 @@
 Every element's subtree is hashed and the hashes are counted per host: what stands on many
 pages of a host is part of its template and is deleted from them.  Boilerplate that markup
 itself names (menus, footers, adverts, forms and so on) goes on every page, however rare.
-Nothing inside an ``article`` or ``main`` element is taken for a template, because authors
-repeat passages too; where a page has such an element, its text is the page's text.
+Nothing inside an ``article`` element is taken for a template, because authors repeat
+passages too.  Where a page has an ``article`` or ``main`` element, its text is the page's text.
 """
 
 from __future__ import annotations
@@ -74,6 +74,8 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, bool, bool, int, list[bytes], bool, int]] = []  # tag, skipped, in main, first block, parts, marked, marked article
         self.skipped = self.in_main = self.has_main = self.marked = False
+        self.open_articles = 0
+        self.last_main = -1  # first block of the last article or main element that ended
         self.article = 0  # number of the marked article that is open
         self.articles: list[tuple[int, list[str]]] = []  # the block it stands before, its texts
         self.blocks: list[tuple[bool, str]] = []
@@ -109,6 +111,7 @@ class PageReader(HTMLParser):
         drop = drop or tag == "header" and not (self.in_main or self.article)
         marked = tag not in ("html", "body", "main") and any(marks_boilerplate(named.get(k, "")) for k in ("class", "id"))
         self.stack.append((tag, self.skipped, self.in_main, len(self.blocks), [tag.encode()], self.marked, self.article))
+        self.open_articles += tag == "article"
         self.skipped = self.skipped or drop
         self.marked = self.marked or marked
         if tag in MAIN and not self.skipped:
@@ -138,7 +141,11 @@ class PageReader(HTMLParser):
             mark = xxhash.xxh64_intdigest(b"\x00".join(parts)) - (1 << 63)
             if self.stack:
                 self.stack[-1][4].append(mark.to_bytes(8, "little", signed=True))
-            if not self.in_main and tag not in MAIN and tag not in INLINE:
+            inside = self.open_articles > 0
+            self.open_articles -= tag == "article"
+            if tag in MAIN:
+                self.last_main = first if first < len(self.blocks) else self.last_main
+            elif not inside and tag not in INLINE and first > self.last_main:
                 self.hashes.add(mark)
                 if first < len(self.blocks):
                     self.spans.append((mark, first, len(self.blocks)))
@@ -162,6 +169,15 @@ class PageReader(HTMLParser):
             self.has_main = True
         return self
 
+    def choice(self) -> tuple[list[str], list[tuple[int, int, int]]]:
+        """The blocks that can be the page's text, and the subtrees that hold some of them."""
+        blocks, at = [], [0]
+        for main, text in self.blocks:
+            if main or not self.has_main:
+                blocks.append(text)
+            at.append(len(blocks))
+        return blocks, [(mark, at[a], at[b]) for mark, a, b in self.spans if at[a] < at[b]]
+
     def text(self) -> str:
         return "\n\n".join(text for main, text in self.blocks if main or not self.has_main)
 
@@ -179,15 +195,14 @@ READ = (
 
 @F.pandas_udf(READ)
 def read_page(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    """What one pass over a page finds: its text if it has a main element, else the blocks to choose from."""
+    """What one pass over a page finds: its text if no template can be in it, else the blocks to choose from."""
     for htmls in batches:
         found = []
         for html in htmls:
             page = PageReader().read(html or "")
-            if page.has_main or not page.blocks:
-                text, blocks, spans = page.text(), [], []
-            else:
-                text, blocks, spans = None, [text for _, text in page.blocks], page.spans
+            text, (blocks, spans) = None, page.choice()
+            if not spans:
+                text, blocks = page.text(), []
             found.append((text, blocks, sorted(page.hashes), *([span[n] for span in spans] for n in range(3))))
         yield pd.DataFrame(found, columns=READ.names)
 
@@ -214,18 +229,18 @@ def without_templates(
     return pd.Series(texts, dtype=object)
 
 
-def site_templates(read: DataFrame, min_pages: int = 3, min_share: float = 0.3) -> DataFrame:
-    """Templates to delete from pages without a main element: ``host``, ``page_key`` and ``templates``.
+def site_templates(read: DataFrame, min_pages: int = 3, min_share: float = 0.3, enough_pages: int = 50) -> DataFrame:
+    """Templates to delete from pages whose text can hold some: ``host``, ``page_key`` and ``templates``.
 
     A subtree is a template of a host if it stands on at least ``min_pages`` different pages and
-    on the share ``min_share`` of them.  Exact copies of a page count once.
+    on the share ``min_share`` of them; ``enough_pages`` are enough on a host of any size.  Exact copies of a page count once.
     """
     once = read.filter("has_html").groupBy("host", "page_key")
     pages = once.agg(F.any_value("subtrees").alias("subtrees"), F.any_value(F.col("text").isNull()).alias("unsure"))
     size = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
     each = pages.select("host", "page_key", "unsure", F.explode("subtrees").alias("subtree"))
     often = each.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= min_pages)
-    often = often.join(size, "host").filter(F.col("pages") >= min_share * F.col("host_pages")).select("host", "subtree")
+    often = often.join(size, "host").filter(F.col("pages") >= F.least(min_share * F.col("host_pages"), F.lit(enough_pages))).select("host", "subtree")
     found = each.filter("unsure").join(often, ["host", "subtree"])
     return found.groupBy("host", "page_key").agg(F.collect_list("subtree").alias("templates"))
 
@@ -237,8 +252,8 @@ def main_texts(spark: SparkSession, pages: DataFrame, **options) -> DataFrame:
     space.  NULL html and pages without text give an empty text.  Pages without a host in their
     URL are counted together as one site.
 
-    Each page is parsed once, where it is read.  Only the blocks of pages without a main element
-    move, to meet the templates of their site.
+    Each page is parsed once, where it is read.  Only the blocks of pages with text outside
+    articles move, to meet the templates of their site.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\s*\w+://([^/?#]*)", 1)), F.lit(""))
     page_key = F.unhex(F.md5(F.col("html").cast("binary")))

@@ -51,3 +51,12 @@ def test_templates_of_a_site_go_and_articles_stay(spark):
     assert all(got[40 + i] == f"Repeated\n\nOwn {i}" for i in range(9))
     assert got[50] == got[51] == "" and got[None] == "text"
     assert page_text.main_texts(spark, pages.limit(0)).count() == 0
+
+
+def test_templates_go_from_main_elements_and_from_large_sites(spark):
+    page = "<main><div><p>Read our terms</p></div><p>Own {0}</p><div><article><p>Repeated</p></article></div></main>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)]
+    rows += [(100 + i, f"http://b.example/{i}", f"<div>Part of it</div><p>Own {i}</p>" if i < 60 else f"<p>Own {i}</p>") for i in range(300)]
+    out = page_text.main_texts(spark, spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    got = {r.page_id: r.text for r in out.collect()}
+    assert got == {i: f"Own {i}\n\nRepeated" for i in range(8)} | {100 + i: f"Own {i}" for i in range(300)}
