@@ -85,11 +85,11 @@ def title_case(s: Column) -> Column:
 
 
 def canonical_header(cut: Column) -> Column:
-    """Canonical column name of a cut header: Dew for any dew header, then the alias
-    table, otherwise title case."""
+    """Canonical column name of a cut header: the UTC timestamp header as it is, Dew for
+    any dew header, then the alias table, otherwise title case."""
     low = F.lower(cut)
     alias = F.element_at(F.create_map(*[F.lit(x) for kv in HEADER_ALIASES.items() for x in kv]), low)
-    return F.when(low.contains("dew"), F.lit("Dew")).otherwise(F.coalesce(alias, title_case(cut)))
+    return F.when(cut == UTC_HEADER, cut).when(low.contains("dew"), F.lit("Dew")).otherwise(F.coalesce(alias, title_case(cut)))
 
 
 def is_junk_header(cut: Column) -> Column:

@@ -83,14 +83,15 @@ def parsed_files(files: DataFrame) -> DataFrame:
         F.transform(data, lambda x: F.struct(x["line_no"].alias("line_no"), csv_fields(x["line"]).alias("f"), x["line"].alias("line"))).alias("_data"),
     )
     hsize = F.size("hdr")
-    d = d.withColumns(
-        {
-            "canon": F.transform("hdr", lambda h: snake_name(canonical_header(cut_header(h)))),
-            "loaded": F.filter("_data", lambda x: F.size(x["f"]) <= hsize),
-            "malformed": F.filter("_data", lambda x: F.size(x["f"]) > hsize),
-        }
+    parts = F.struct(
+        "hdr",
+        F.transform("hdr", lambda h: snake_name(canonical_header(cut_header(h)))).alias("canon"),
+        F.filter("_data", lambda x: F.size(x["f"]) <= hsize).alias("loaded"),
+        F.filter("_data", lambda x: F.size(x["f"]) > hsize).alias("malformed"),
     )
-    return d.drop("_data")
+    # A generator keeps later filters on these columns above it.  Pushed below the parsing,
+    # they would parse the whole file again for each of its lines.
+    return d.select("file_id", "path", "station", F.explode(F.array(parts)).alias("p")).select("file_id", "path", "station", "p.*")
 
 
 def load_report(parsed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 import io
 import os
 import re
+import time
 
 import pytest
 
@@ -39,6 +40,8 @@ def canonical(raw: str) -> str:
     raw = raw.strip()
     cut = raw if raw == "Datetime_UTC" else re.split(r"[(_]", raw, maxsplit=1)[0].strip()
     low = cut.lower()
+    if cut == "Datetime_UTC":
+        return cut
     if "dew" in low:
         return "Dew"
     return ALIASES.get(low, cut.title())
@@ -200,3 +203,17 @@ def test_header_map_constant_columns_and_error_cells(spark, data_root, folder):
     want = [(h, _cut(h), canonical(h), any(p in _cut(h).lower() for p in ("serial", "battery")), n) for h, n in hmap.items()]
     got = to_pandas(lf.header_map(parsed))
     assert_same(got, pd.DataFrame(want, columns=got.columns))
+
+
+def test_parsing_time_grows_with_the_lines_not_their_square(spark):
+    # Invented readings: a file of 20,000 lines, which takes minutes if each line parses the file again.
+    lines = [f"2023-07-01 {i // 60 % 24:02}:{i % 60:02},{i % 40},{i % 7}.5,1" for i in range(20_000)]
+    content = "\n".join(["Date/Time (UTC),Temp (°C),Foo,RH (%)", *lines]).encode()
+    files = spark.createDataFrame([(1, "Hill/a.csv", content)], "file_id bigint, path string, content binary")
+    parsed = lf.parsed_files(files)
+    start = time.monotonic()
+    constant = lf.constant_columns(parsed).collect()
+    assert [r.column for r in constant] == ["RH (%)"]
+    assert lf.load_report(parsed).filter("status = 'empty'").count() == 0
+    assert lf.canonical_observations(parsed).filter("temperature = 39").count() == 500
+    assert time.monotonic() - start < 60
