@@ -55,7 +55,9 @@ class WordIds(dict):
         super().__init__()
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_file(path).model
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = byte_letters()
         self.room = room
         self.aside: dict[str, bytes] = {}
@@ -72,7 +74,10 @@ class WordIds(dict):
         return ids
 
     def text(self, text: str, step: int = 1 << 20) -> bytes:
-        """Ids of a whole text; a long one goes in steps that end where a word ends."""
+        """Ids of a whole text; a long one goes in steps that end where a word ends.  The few
+        texts that hold an added token, such as an end mark, are left to the tokenizer itself."""
+        if any(t in text for t in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         words = SIMPLE_WORDS if SIMPLE.fullmatch(text) else WORDS
         out, a = [], 0
         while a < len(text):

@@ -28,7 +28,6 @@ def odd_texts():
 
 def test_ids_are_the_tokenizers(tokenizer):
     model = Tokenizer.from_file(tokenizer)
-    model.encode_special_tokens = True
     ids = packing.WordIds(tokenizer, room=100)
     for text in odd_texts():
         want = model.encode(text, add_special_tokens=False).ids
@@ -58,7 +57,6 @@ def test_packed_documents_keep_every_token(spark, tokenizer, monkeypatch):
             at += length
         assert at <= 2048
     model = Tokenizer.from_file(tokenizer)
-    model.encode_special_tokens = True
     want = sorted(tuple(model.encode(t or "", add_special_tokens=False).ids) + (0,) for t in texts)
     whole = {}
     for r in sorted(got, key=lambda r: (r.piece, r.start)):
