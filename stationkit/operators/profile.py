@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stationkit.config import MEASURES
 from stationkit.functions.numeric import round2
 from stationkit.operators.cleaning import DUPLICATE_KEY, duplicate_groups
+from stationkit.operators.series import previous_across_chunks
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -138,16 +139,27 @@ def conflicting_readings(df: DataFrame, measures: Sequence[str] = MEASURES) -> D
     )
 
 
-def station_profile(df: DataFrame) -> DataFrame:
-    """Per station: rows, untimed rows, first/last time and the median gap in seconds
-    between consecutive distinct times.
+def times_with_previous(df: DataFrame) -> DataFrame:
+    """Distinct times per station, each with the one before it (``_prev``, NULL for the first).
 
-    The gaps come from ``lag`` over distinct times partitioned by (station, day);
-    the first time of each day takes its predecessor from a per-day summary, so a
-    station with most of the rows still spreads over many tasks.
+    The times are windowed by (station, day); the first of each day takes its predecessor
+    from a per-day summary, so a station with most of the rows still spreads over many tasks.
     """
-    from stationkit.operators.series import previous_across_chunks
+    times = df.filter(F.col("datetime_utc").isNotNull()).select("station", "datetime_utc").distinct()
+    return previous_across_chunks(times, "station", "datetime_utc")
+
+
+def sampling_intervals(times: DataFrame) -> DataFrame:
+    """Per station with two or more times: the median seconds between them (``median_interval_s``)."""
+    gaps = times.filter(F.col("_prev").isNotNull()).select(
+        "station", (F.unix_micros("datetime_utc") - F.unix_micros("_prev")).cast("double").alias("_gap")
+    )
+    return gaps.groupBy("station").agg((F.percentile("_gap", 0.5) / F.lit(1e6)).alias("median_interval_s"))
 
+
+def station_profile(df: DataFrame) -> DataFrame:
+    """Per station: rows, untimed rows, first/last time and the median gap in seconds
+    between consecutive distinct times."""
     t = F.col("datetime_utc")
     base = df.groupBy("station").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -155,13 +167,7 @@ def station_profile(df: DataFrame) -> DataFrame:
         F.min(t).alias("first_time"),
         F.max(t).alias("last_time"),
     )
-    times = df.filter(t.isNotNull()).select("station", "datetime_utc").distinct()
-    prev = previous_across_chunks(times, "station", "datetime_utc")
-    gaps = prev.filter(F.col("_prev").isNotNull()).select(
-        "station", (F.unix_micros(t) - F.unix_micros("_prev")).cast("double").alias("_gap")
-    )
-    med = gaps.groupBy("station").agg((F.percentile("_gap", 0.5) / F.lit(1e6)).alias("median_interval_s"))
-    return base.join(med, "station", "left").select(
+    return base.join(sampling_intervals(times_with_previous(df)), "station", "left").select(
         "station", "rows", "untimed_rows", "first_time", "last_time", "median_interval_s"
     )
 
