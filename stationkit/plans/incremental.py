@@ -29,19 +29,17 @@ def touched_hours(readings: DataFrame, since: datetime | Column) -> DataFrame:
 
 
 def refresh_hourly(spark: SparkSession, readings: DataFrame, table_path: str, upto: datetime | None = None) -> DataFrame:
-    """Overwrite the touched hours in the stored hourly table and record the landing
-    time covered (at least ``upto``), so the next run starts from there.  Both are
-    committed together.  Returns the refreshed rows.
+    """Overwrite the touched hours in the stored hourly table and return them.
 
-    The stored table is partitioned by UTC month; only the months holding a touched
-    hour are rewritten.
+    Every stored hour carries the landing time that its run covered (at least ``upto``), so
+    the next run starts from the latest of them.  The table is partitioned by UTC month; only
+    the months holding a touched hour are rewritten.
     """
-    state = stored.snapshot(spark, table_path)
-    since = state["mark"] if state else None
+    since = stored.read(spark, table_path).agg(F.max("_covered")).first()[0] if stored.is_stored(spark, table_path) else None
     covered = readings.agg(F.unix_micros(F.greatest(F.max("received_at"), F.lit(upto).cast("timestamp")))).first()[0]
     fresh = hourly_rollup(readings) if since is None else touched_hours(readings, F.timestamp_micros(F.lit(since)))
     fresh = written(spark, fresh, "touched-hours")
-    # Rows carry the landing time they cover, so a refreshed hour beats its stored copy.
+    # A refreshed hour covers later landings than its stored copy, and so beats it.
     rows = fresh.withColumns({"_month": F.date_format("datetime_utc", "yyyy-MM"), "_covered": F.lit(covered).cast("bigint")})
-    stored.merge_latest(spark, table_path, rows, ["station", "datetime_utc"], ["_covered"], "_month", mark=covered)
+    stored.merge_latest(spark, table_path, rows, ["station", "datetime_utc"], ["_covered"], "_month")
     return fresh

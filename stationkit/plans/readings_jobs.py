@@ -343,7 +343,7 @@ def incremental_hourly_refresh(
 
     r = _readings(spark, data_dir)
     path = table_path or run_dir(spark, "hourly-table")
-    if stored.snapshot(spark, path) is None:
+    if not stored.is_stored(spark, path):
         landed = F.coalesce(F.col("received_at") <= F.lit(since), F.lit(True))
         refresh_hourly(spark, r.filter(landed), path, upto=since)
     return refresh_hourly(spark, r, path)

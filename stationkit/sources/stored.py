@@ -1,9 +1,10 @@
 """Stored tables: keyed merges and partition replacement that survive a stop.
 
-A change writes the touched partitions to a new folder and then commits a small list that
-says which folder holds each partition.  Readers follow the newest complete list, so a
-change counts as a whole or not at all, and a run that was stopped is simply run again.
-Replaced partitions stay on disk for readers that still use them.  One writer at a time.
+A table is a folder of plain Parquet files, partitioned by one or more columns.  A change first
+writes the partitions it touches to a staging folder; then Spark overwrites just those partitions
+of the table.  A run that stops before its staging folder is finished has changed nothing and is
+simply run again.  If it stops later, the next reader or writer repeats the overwrite first.
+One writer at a time, and no reader while partitions are overwritten.
 
 The winner of a merge is chosen with ``max_by`` over an ordering struct, a plain aggregate
 with partial aggregation, so a replayed batch changes nothing.
@@ -11,13 +12,11 @@ with partial aggregation, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,23 +46,41 @@ def _matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in fs.globStatus(p) or [])
 
 
-def snapshot(spark: SparkSession, path: str) -> dict | None:
-    """The newest committed state of the table at ``path``, or None before the first commit:
-    ``folders`` (the version that holds each partition), ``schema`` and ``mark``."""
-    done = _matching(spark, f"{path}/commits/*/_SUCCESS")
-    return json.loads(spark.read.text(done[-1].removesuffix("/_SUCCESS")).first()[0]) if done else None
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` was ever changed, if only by an empty merge."""
+    return exists(spark, f"{path}/schema/_SUCCESS")
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the table at ``path`` as last committed."""
-    state = snapshot(spark, path)
-    if state is None:
+    """The rows of the table at ``path``.  A later change replaces files that they lie in, so
+    write down what is needed after it."""
+    if not is_stored(spark, path):
         raise FileNotFoundError(f"no stored table at {path}")
-    schema = StructType.fromJson(state["schema"])
-    files = [f"{path}/data/{version}/{part}" for part, version in state["folders"].items()]
-    if not files:
+    finish_overwrites(spark, path)
+    schema = spark.read.parquet(f"{path}/schema").schema
+    if not exists(spark, f"{path}/rows"):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*files).select(*schema.names)
+    return spark.read.schema(schema).parquet(f"{path}/rows").select(*schema.names)
+
+
+def finish_overwrites(spark: SparkSession, path: str) -> None:
+    """Repeat the overwrite of a change that was stopped after its partitions were staged."""
+    for done in _matching(spark, f"{path}/staging/*/_SUCCESS"):
+        staging = done.removesuffix("/_SUCCESS")
+        if not exists(spark, f"{staging}/_OVERWRITTEN"):
+            _overwrite(spark, path, staging)
+
+
+def _overwrite(spark: SparkSession, path: str, staging: str) -> None:
+    columns, level = [], staging
+    while found := _matching(spark, f"{level}/*=*"):
+        level = found[0]
+        columns.append(level.rsplit("/", 1)[1].split("=")[0])
+    if columns:
+        rows = spark.read.schema(spark.read.parquet(f"{path}/schema").schema).parquet(staging)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(f"{path}/rows")
+    fs, mark = _fs(spark, f"{staging}/_OVERWRITTEN")
+    fs.createNewFile(mark)
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -74,42 +91,28 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 
 def merge_latest(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    partition_col: str,
-    mark: int | None = None,
+    spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str], order: Sequence[str], partition_col: str
 ) -> None:
     """Upsert ``updates`` into the table at ``path``: per key the row with the greatest
     ``order`` wins, stored rows included.  ``updates`` must carry ``partition_col``,
     a function of the key, so a key never moves between partitions."""
     rows = updates
-    if snapshot(spark, path) is not None:
+    if is_stored(spark, path):
         # The touched partitions (months or days) are a short list; filtering on it
         # prunes the stored table's folders at planning time.
         touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
         old = read(spark, path).filter(F.col(partition_col).isin(touched))
         rows = old.unionByName(updates.select(*old.columns))
-    replace_partitions(spark, path, latest_per_key(rows, key, order), [partition_col], mark)
-
-
-def replace_partitions(
-    spark: SparkSession, path: str, rows: DataFrame, partition_cols: Sequence[str], mark: int | None = None
-) -> None:
-    """Replace the partitions present in ``rows`` and keep the others.  ``mark`` is a number
-    committed with them, such as the landing time covered; None keeps the last one."""
-    state = snapshot(spark, path) or {"folders": {}, "mark": None}
-    version = f"_stored={uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_cols).parquet(f"{path}/data/{version}")
-    found = _matching(spark, "/".join([path, "data", version, *(f"{c}=*" for c in partition_cols)]))
-    parts = {"/".join(f.split("/")[-len(partition_cols):]): version for f in found}
-    doc = {
-        "folders": state["folders"] | parts,
-        "schema": rows.schema.jsonValue(),
-        "mark": state["mark"] if mark is None else mark,
-    }
-    # A commit that was stopped keeps its number but never counts.
-    number = max((int(f.rsplit("/", 1)[1]) for f in _matching(spark, f"{path}/commits/*")), default=0) + 1
-    spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.text(f"{path}/commits/{number:010d}")
+    replace_partitions(spark, path, latest_per_key(rows, key, order), [partition_col])
+
+
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_cols: Sequence[str]) -> None:
+    """Replace the partitions present in ``rows``, which may be read from the table itself, and
+    keep the others."""
+    if not is_stored(spark, path):
+        rows.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/schema")
+    finish_overwrites(spark, path)
+    staging = f"{path}/staging/{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_cols).parquet(staging)
+    _overwrite(spark, path, staging)
+    remove_own(spark, staging)

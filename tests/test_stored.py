@@ -20,34 +20,52 @@ def _stored(spark, path):
     return sorted(tuple(r) for r in stored.read(spark, path).collect())
 
 
-@pytest.mark.parametrize("writer", ["parquet", "text"])
-def test_a_stopped_merge_changes_nothing_and_can_run_again(spark, scratch, monkeypatch, writer):
-    path = os.path.join(scratch, "table")
-    first = [(1, "a", 1, "2024-01"), (2, "b", 1, "2024-02"), (3, None, 1, "2024-02")]
-    second = [(2, None, 2, "2024-02"), (3, "old", 0, "2024-02"), (4, "d", 2, "2024-03")]
+def _stopped_merge(spark, path, rows, monkeypatch, folder):
+    """Stop a merge while it writes to ``folder`` of the table, as a killed job does."""
+    write = DataFrameWriter.parquet
 
-    def stopped(rows):
-        """Leave the target half written, as a killed job does."""
-        def stop(self, target, *args, **kwargs):
-            os.makedirs(os.path.join(target, "_temporary"))
+    def stop(self, target, *args, **kwargs):
+        if f"/{folder}" in target:
+            os.makedirs(os.path.join(target, "_temporary"), exist_ok=True)
             raise KeyboardInterrupt
+        write(self, target, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", stop)
+        with pytest.raises(KeyboardInterrupt):
+            _merge(spark, path, rows)
+
+
+FIRST = [(1, "a", 1, "2024-01"), (2, "b", 1, "2024-02"), (3, None, 1, "2024-02")]
+SECOND = [(2, None, 2, "2024-02"), (3, "old", 0, "2024-02"), (4, "d", 2, "2024-03")]
+MERGED = [(1, "a", 1, "2024-01"), (2, None, 2, "2024-02"), (3, None, 1, "2024-02"), (4, "d", 2, "2024-03")]
 
-        with monkeypatch.context() as m:
-            m.setattr(DataFrameWriter, writer, stop)
-            with pytest.raises(KeyboardInterrupt):
-                _merge(spark, path, rows)
-
-    stopped(first)
-    assert stored.snapshot(spark, path) is None
-    _merge(spark, path, first)
-    assert _stored(spark, path) == first
-    stopped(second)
-    assert _stored(spark, path) == first
-    _merge(spark, path, second)
-    done = [(1, "a", 1, "2024-01"), (2, None, 2, "2024-02"), (3, None, 1, "2024-02"), (4, "d", 2, "2024-03")]
-    assert _stored(spark, path) == done
-    _merge(spark, path, second)
-    assert _stored(spark, path) == done
+
+@pytest.mark.parametrize("folder", ["schema", "staging"])
+def test_a_merge_stopped_before_its_rows_are_staged_changes_nothing(spark, scratch, monkeypatch, folder):
+    path = os.path.join(scratch, "table")
+    _stopped_merge(spark, path, FIRST, monkeypatch, folder)
+    _merge(spark, path, FIRST)
+    assert _stored(spark, path) == FIRST
+    if folder == "staging":
+        _stopped_merge(spark, path, SECOND, monkeypatch, folder)
+        assert _stored(spark, path) == FIRST
+    _merge(spark, path, SECOND)
+    assert _stored(spark, path) == MERGED
+    _merge(spark, path, SECOND)
+    assert _stored(spark, path) == MERGED
+
+
+def test_a_merge_stopped_while_overwriting_is_finished_by_the_next_access(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "table")
+    _stopped_merge(spark, path, FIRST, monkeypatch, "rows")
+    assert _stored(spark, path) == FIRST
+    _stopped_merge(spark, path, SECOND, monkeypatch, "rows")
+    third = [(4, "e", 3, "2024-03")]
+    _merge(spark, path, third)
+    assert _stored(spark, path) == MERGED[:3] + third
+    # What was finished once isn't written again over later changes.
+    assert _stored(spark, path) == MERGED[:3] + third
 
 
 def test_empty_table(spark, scratch):
