@@ -122,6 +122,7 @@ def impute_stages(
     gate_percent: float = MISSING_GATE_PERCENT,
     chunk_unit: str = "day",
     materialize: bool = True,
+    gate: DataFrame | None = None,
 ) -> DataFrame:
     """Series rows with every stage of every measure: ``<m>`` (input), ``<m>__t1``,
     ``<m>__t2``, ``<m>__t3`` and ``_ok_<m>`` (gate).  ``timed`` must hold only
@@ -134,14 +135,15 @@ def impute_stages(
     timestamps at those rows, which sit a fixed 1-6 rows before or 1-3 rows after
     the row (see :func:`~stationkit.operators.series.with_offset_values`).
 
+    ``gate`` gives the gate (station and ``_ok_<m>``) if ``timed`` is only a part of the series.
     With ``materialize`` set, the positioned rows are written once to the shared
     folder: the window pass and the two small per-chunk summaries all read that
     table instead of recomputing the positions.
     """
     from stationkit.session import written
 
-    gate = gate_table(timed, measures, gate_percent).drop("_rows", *[f"_miss_{m}" for m in measures])
-    d = add_positions(timed, KEY, ORDER, chunk_unit).join(gate, KEY)
+    gate = gate_table(timed, measures, gate_percent) if gate is None else gate
+    d = add_positions(timed, KEY, ORDER, chunk_unit, gate.select(*KEY, *[f"_ok_{m}" for m in measures]))
     d = d.withColumn("_t", F.unix_micros(F.col("datetime_utc")).cast("double"))
     if materialize:
         d = written(timed.sparkSession, d, "impute-positions")

@@ -37,8 +37,15 @@ def with_chunk(df: DataFrame, time_col: str, unit: str = "day") -> DataFrame:
     return df.withColumn(CHUNK, F.date_trunc(unit, F.col(time_col)))
 
 
+def with_key_values(df: DataFrame, values: DataFrame, key: Sequence[str], time_col: str, unit: str = "day") -> DataFrame:
+    """Join a small table with one row per key through the key's time chunks, so that the rows
+    of a key with a large share of the table don't meet in one task."""
+    d = with_chunk(df, time_col, unit)
+    return d.join(d.select(*key, CHUNK).distinct().join(values, list(key)), [*key, CHUNK]).drop(CHUNK)
+
+
 def add_positions(
-    df: DataFrame, key: Sequence[str], order: Sequence[str], unit: str = "day"
+    df: DataFrame, key: Sequence[str], order: Sequence[str], unit: str = "day", per_key: DataFrame | None = None
 ) -> DataFrame:
     """Add ``_chunk``, ``_pos`` (the 1-based position of the row in its key's
     series), ``_lpos`` (position inside the chunk) and ``_csize`` (rows in the chunk).
@@ -46,7 +53,8 @@ def add_positions(
     Positions are a row number inside (key, chunk) plus the row count of the
     key's earlier chunks.  The counts come from a plain aggregate of the input
     (not of the windowed rows), and the small offset table is joined back on
-    (key, chunk), which keeps the windowed side's partitioning and order.
+    (key, chunk), which keeps the windowed side's partitioning and order.  The columns of
+    ``per_key``, a table with one row per key, come along with it.
     """
     d = with_chunk(df, order[0], unit)
     local = F.row_number().over(Window.partitionBy(*key, CHUNK).orderBy(*order))
@@ -55,6 +63,8 @@ def add_positions(
     offsets = counts.select(*key, CHUNK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     d = d.withColumn(LPOS, local)
     offsets = offsets.join(counts.select(*key, CHUNK, F.col("_n").alias(CSIZE)), [*key, CHUNK])
+    if per_key is not None:
+        offsets = offsets.join(per_key, list(key))
     return d.join(offsets, [*key, CHUNK]).withColumn(POS, F.col("_off") + F.col(LPOS)).drop("_off")
 
 

@@ -1,4 +1,4 @@
-"""Incremental hourly refresh: recompute only the hours touched by late landings."""
+"""Refresh stored tables after late landings: only what they touch is computed again."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationkit.config import HOURLY_MAX_OFFSET_MINUTES
+from stationkit.config import HOURLY_MAX_OFFSET_MINUTES, MEASURES
 from stationkit.functions.timestamps import hour_bucket, in_first_half_hour
+from stationkit.operators.impute import impute
+from stationkit.operators.late_rows import touched_days
 from stationkit.operators.rollup import hourly_rollup
+from stationkit.operators.series import CHUNK, with_chunk
 from stationkit.session import written
 from stationkit.sources import stored
 
@@ -43,3 +46,56 @@ def refresh_hourly(spark: SparkSession, readings: DataFrame, table_path: str, up
     rows = fresh.withColumns({"_month": F.date_format("datetime_utc", "yyyy-MM"), "_covered": F.lit(covered).cast("bigint")})
     stored.merge_latest(spark, table_path, rows, ["station", "datetime_utc"], ["_covered"], "_month")
     return fresh
+
+
+FLAGS = [f"{m}_imputed" for m in MEASURES]
+IMPUTED_COLUMNS = ["reading_id", "station", "datetime_utc", *MEASURES, *FLAGS]
+
+
+def _imputed_again(spark: SparkSession, readings: DataFrame, since: datetime | None) -> DataFrame:
+    """Imputed rows of ``readings`` that can differ from those without the ones landed after
+    ``since`` (None: all rows), with every flag column."""
+    is_new = F.lit(True) if since is None else F.col("received_at") > F.lit(since)
+    nulls = readings.agg(*[F.max(F.when(new, F.col(m).isNull())).alias(f"{m}{k}") for m in MEASURES for k, new in enumerate((F.lit(True), ~is_new))]).first()
+    flagged = [m for m in MEASURES if nulls[f"{m}0"]]
+    everything = since is None or any(bool(nulls[f"{m}1"]) != bool(nulls[f"{m}0"]) for m in MEASURES)
+    timed = F.col("datetime_utc").isNotNull()
+    days, gate = touched_days(readings.filter(timed), is_new, everything)
+    rows = with_chunk(readings, "datetime_utc").join(written(spark, days, "touched-days"), ["station", CHUNK]).drop(CHUNK)
+    untimed = readings.filter(~timed & (F.lit(everything) | is_new)).withColumn("touched", F.lit(True))
+    rows = written(spark, rows.unionByName(untimed), "touched-readings")
+    out = impute(rows, flagged=flagged, gate=written(spark, gate, "gate")).filter("touched")
+    return out.withColumns({f: F.lit(None).cast("tinyint") for f in FLAGS if f not in out.columns})
+
+
+def refresh_imputed(spark: SparkSession, readings: DataFrame, table_path: str) -> DataFrame:
+    """Bring the stored imputed readings up to date with ``readings`` and return the rows that
+    are new or changed, with ``change`` telling which.
+
+    The table holds every reading's landing time, so the latest of them tells the next run where
+    to go on.  Only the days that late readings can reach are imputed again, and only rows that
+    differ by over 1e-9 or in a flag are stored, by UTC month.
+    """
+    stored_before = stored.is_stored(spark, table_path)
+    since = stored.read(spark, table_path).agg(F.max("received_at")).first()[0] if stored_before else None
+    fresh = _imputed_again(spark, readings, since).select(*IMPUTED_COLUMNS, "received_at")
+    fresh = fresh.withColumn("_month", F.coalesce(F.date_format("datetime_utc", "yyyy-MM"), F.lit("untimed")))
+    if since is None:
+        changes = fresh.withColumn("change", F.lit("new"))
+    else:
+        fresh = written(spark, fresh, "imputed-again")
+        months = [r[0] for r in fresh.select("_month").distinct().collect()]
+        old = stored.read(spark, table_path).filter(F.col("_month").isin(months))
+        old = old.select("reading_id", F.struct(*MEASURES, *FLAGS).alias("_old"))
+        same = F.lit(True)
+        for m in MEASURES:
+            a, b = F.col(m), F.col("_old")[m]
+            same = same & F.coalesce(F.abs(a - b) <= 1e-9, a.isNull() & b.isNull())
+        for f in FLAGS:
+            same = same & F.col(f).eqNullSafe(F.col("_old")[f])
+        change = F.when(F.col("_old").isNull(), "new").when(~same, "revised")
+        changes = fresh.join(old, "reading_id", "left").withColumn("change", change).filter("change is not null").drop("_old")
+    changes = written(spark, changes, "imputed-changes")
+    run = F.unix_micros(F.lit(readings.agg(F.max("received_at")).first()[0]).cast("timestamp"))
+    stored.merge_latest(spark, table_path, changes.drop("change").withColumn("_run", run), ["reading_id"], ["_run"], "_month")
+    return changes.select(*IMPUTED_COLUMNS, "change")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stationkit.config import MEASURES
 from stationkit.functions.weather import relative_humidity
 from stationkit.operators import cleaning, impute as imp, profile, quality, rollup
+from stationkit.operators.series import with_key_values
 from stationkit.session import run_dir, use_utc
 from stationkit.sources.readings import READING_COLUMNS, read_readings, timed
 from stationkit.sources.sinks import order_by_time, read_csv, write_csv
@@ -222,8 +223,7 @@ def gap_fill_tiers_1_2(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_based_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier 3 alone on the input values: rain 0, gust from wind, rh from T and dew point."""
     s = _series(spark, data_dir)
-    gate = imp.gate_table(s).drop("_rows", *[f"_miss_{m}" for m in MEASURES])
-    d = s.join(gate, "station")
+    d = with_key_values(s, imp.gate_table(s), ["station"], "datetime_utc")
     d = d.withColumns(imp.rule_fills(d, MEASURES, source=None))
     return d.select("reading_id", "station", "datetime_utc", *[F.col(imp.stage(m, "t3")).alias(m) for m in MEASURES])
 
@@ -349,6 +349,25 @@ def incremental_hourly_refresh(
     return refresh_hourly(spark, r, path)
 
 
+def incremental_imputation_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = datetime(2024, 12, 1, tzinfo=timezone.utc),
+    table_path: str | None = None,
+) -> DataFrame:
+    """Bring a stored table of imputed readings up to date and return the rows that are new
+    or whose values or flags changed.  A new table is first filled with what had landed by
+    ``since``; a stored one goes on from the latest landing it holds."""
+    from stationkit.plans.incremental import refresh_imputed
+    from stationkit.sources import stored
+
+    r = _readings(spark, data_dir)
+    path = table_path or run_dir(spark, "imputed-table")
+    if not stored.is_stored(spark, path):
+        refresh_imputed(spark, r.filter(F.col("received_at") <= F.lit(since)), path)
+    return refresh_imputed(spark, r, path)
+
+
 def cleaning_stage_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per stage of cleaning the readings: landed, without empty
     rows, imputed, hourly and daily.  Shows how rows, columns, stations and the
