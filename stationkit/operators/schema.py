@@ -3,16 +3,19 @@ order, sentinels, numeric coercion, zero-variance columns and type narrowing."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType
 
-from stationkit.config import DROPPED_NAMED_COLUMNS, ERROR_SENTINEL
+from stationkit.config import DROPPED_NAMED_COLUMNS, ERROR_SENTINEL, MEASURES
 from stationkit.functions.text import to_number
 
 KEYS = ("datetime_utc", "station")
+#: What tells an observation apart and where it came from; everything else is a cell.
+OBSERVATION_KEYS = (*KEYS, "source", "source_id", "line_no")
 
 
 def _q(name: str) -> str:
@@ -101,21 +104,45 @@ def narrow_types(df: DataFrame) -> DataFrame:
     return df.withColumns(casts)
 
 
-def clean_observations(df: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
-    """Clean an open observation table: merge duplicate columns, drop named
-    channels, drop rows whose measures are all NULL, keys first, drop
-    zero-variance columns, then null ERROR sentinels and coerce text measures
-    to numbers.  Sentinels are nulled after the empty-row and variance checks, so
-    an all-ERROR row survives and ERROR counts as a value there."""
-    d = drop_named_columns(coalesce_duplicate_columns(df))
-    ms = list(measures) if measures is not None else measure_columns(d)
-    ms = [m for m in ms if m in d.columns]
-    if ms:
-        cond = F.lit(False)
-        for m in ms:
-            cond = cond | F.col(_q(m)).isNotNull()
-        d = d.filter(cond)
-    d = drop_zero_variance(keys_first(d))
-    d, _ = null_sentinels(d)
-    text = [f.name for f in d.schema.fields if isinstance(f.dataType, StringType) and f.name in ms]
-    return coerce_numeric(d, text)
+def column_name(header: str) -> str:
+    """The name of a table column for a header: lower case, one underscore between words."""
+    return re.sub(r"\W+", "_", header.lower()).strip("_") or "unnamed"
+
+
+def clean_observations(
+    df: DataFrame, measures: Sequence[str] = MEASURES, keys: Sequence[str] = OBSERVATION_KEYS
+) -> tuple[DataFrame, dict[str, int]]:
+    """Clean an open table of text cells and settle its schema from the data.
+
+    Columns of equal names are merged, named channels dropped, and so are rows without any
+    cell and columns with under two distinct values.  Then the ERROR sentinel becomes NULL;
+    until then it counts as a value, so a row of errors stays.  ``measures`` become numbers,
+    whatever else they hold NULL.  Any other column becomes numbers if it holds nothing else,
+    so sensors that nobody listed come out as measures too.
+
+    Also returns how many ERROR cells became NULL per column.  The columns' types, variance and
+    errors come from one pass over the rows, which brings one row to the driver.
+    """
+    d = drop_named_columns(coalesce_duplicate_columns(df), [*DROPPED_NAMED_COLUMNS, *map(column_name, DROPPED_NAMED_COLUMNS)])
+    cells = [c for c in d.columns if c not in keys]
+    if not cells:
+        return keys_first(d.limit(0)), {}
+    d = d.filter(F.coalesce(*[F.col(_q(c)) for c in cells]).isNotNull())
+
+    def facts(c: str) -> F.col:
+        v = F.col(_q(c))
+        error = v == ERROR_SENTINEL
+        numbers = F.coalesce(F.bool_and(F.when(~error, to_number(v).isNotNull())), F.lit(False))
+        return F.struct((F.min(v) < F.max(v)).alias("varies"), numbers.alias("numbers"), F.count_if(error).alias("errors"))
+
+    found = d.agg(*[facts(c).alias(f"_{i}") for i, c in enumerate(cells)]).first()
+    known = {c: found[i] for i, c in enumerate(cells) if found[i].varies}
+    others = sorted((c for c in known if c not in measures), key=lambda c: not known[c].numbers)
+    order = [m for m in measures if m in known] + others
+
+    def value(c: str) -> F.col:
+        v = F.col(_q(c))
+        return to_number(v) if c in measures or known[c].numbers else F.when(v != ERROR_SENTINEL, v)
+
+    front = [c for c in keys if c in d.columns]
+    return d.select(*front, *[value(c).alias(c) for c in order]), {c: known[c].errors for c in order}

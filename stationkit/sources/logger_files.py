@@ -66,11 +66,17 @@ def parsed_files(files: DataFrame) -> DataFrame:
     ``(line_no, fields, line)`` for non-blank data lines with at most / more fields
     than the header).
     """
+    named = files.filter(is_csv_path(F.col("path"))).withColumn("station", station_from_path(F.col("path")))
+    return parsed_texts(named)
+
+
+def parsed_texts(files: DataFrame) -> DataFrame:
+    """:func:`parsed_files` for any CSV files with ``file_id``, ``path``, ``station`` and ``content``."""
     content = F.col("content")
-    d = spread(files.filter(is_csv_path(F.col("path")))).select(
+    d = spread(files).select(
         "file_id",
         "path",
-        station_from_path(F.col("path")).alias("station"),
+        "station",
         F.when(F.coalesce(F.length(content), F.lit(0)) > 0, text_lines(decoded_text(content))).otherwise(F.array().cast("array<string>")).alias("_lines"),
     )
     numbered = F.transform(F.col("_lines"), lambda ln, i: F.struct((i + 1).cast("int").alias("line_no"), ln.alias("line")))

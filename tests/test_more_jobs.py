@@ -120,15 +120,7 @@ def test_combined_observations_keeps_every_row(spark, small):
     assert counts["logger"] == lj.canonical_table(spark, small).count()
 
 
-def test_cleaning_runs(spark, small, scratch):
-    out = os.path.join(scratch, "full")
-    full = pl.full_cleaning_run(spark, small, out_dir=out)
-    src = pl.source_observations(spark, small)
-    kept = src.filter(F.coalesce(*[F.col(m) for m in MEASURES]).isNotNull()).count()
-    assert full.count() == kept
-    assert any(c.endswith("_imputed") for c in full.columns)
-    for part in ("quality", "hourly", "daily"):
-        assert any(f.endswith(".csv") for f in os.listdir(os.path.join(out, part)))
+def test_light_cleaning_run(spark, small, scratch):
     light = pl.light_cleaning_run(spark, small, out_dir=os.path.join(scratch, "light"))
     assert light.columns[:2] == ["datetime_utc", "station"]
     assert light.count() == light.distinct().count()

@@ -30,7 +30,9 @@ def test_clean_observations_keeps_all_error_rows_and_drops_constants(spark):
         [("S", "t1", "ERROR", "5"), ("S", "t2", None, None), ("S", "t3", "1.0", "5"), ("S", "t4", "2.0", "5")],
         "station string, datetime_utc string, Temperature string, Const string",
     )
-    out = to_pandas(schema.clean_observations(df))
+    out, errors = schema.clean_observations(df)
+    out = to_pandas(out)
+    assert errors == {"Temperature": 1}
     assert list(out.columns) == ["datetime_utc", "station", "Temperature"]
     assert len(out) == 3 and pd.isna(out.set_index("datetime_utc").loc["t1", "Temperature"])
 
