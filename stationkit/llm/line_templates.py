@@ -5,6 +5,11 @@ tokens, then by their leading tokens, tokens with digits counting as variable.
 one leaf share a template where their most widespread tokens agree; the rest are variable
 fields.  The leading tokens say nothing there, as the leaf fixes them, so lines that differ
 need several constant tokens after those.  Only leaves that enough texts reach are looked into.
+
+Long lines that recur are copied passages wherever they stand.  Short ones also recur by chance,
+in a large corpus more than in a small one, and in code and lists most of all.  So they go only
+where they look like the frame of a page: at a text's edges or next to each other, and never if
+they make up much of a text.  Indented ones are code and stay.
 """
 
 from __future__ import annotations
@@ -26,6 +31,14 @@ LEAST_CONSTANT = 3
 #: (words, texts): a line of at least so many words recurs if it stands in so many texts.  Short
 #: lines such as "Yes." meet by chance, long ones hardly ever.
 TEXTS_NEEDED = ((50, 2), (20, 3), (3, 5), (2, 50), (1, 100))
+#: Lines that need more texts than this are short.
+LONG_LINE_TEXTS = 3
+#: Short recurring lines stay in texts of which they are a larger share of the lines.
+LARGEST_FRAME = 1 / 3
+#: Characters that the short lines next to each other need between them to look like a frame.
+FRAME_CHARACTERS = 15
+#: Tasks over which the lines of one template are dealt.
+SALTS = 16
 #: Bytes that count as a word where no spaces part the words.
 WORD_BYTES = 12
 
@@ -99,10 +112,10 @@ def recurring_lines(
     spark: SparkSession, docs: DataFrame, depth: int = 3, agreement: float = 0.6, texts_needed: Sequence[tuple[int, int]] = TEXTS_NEEDED
 ) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``) whose template occurs in enough different texts
-    for its length (``texts_needed``): ``text_key``, ``line_no`` and ``template``, a hash.
+    for its length (``texts_needed``): ``text_key``, ``line_no``, ``template``, a hash, and whether the line is ``short``.
 
-    The text with the smallest ``doc_id`` that has a template is left out, so one copy of
-    everything stays in the corpus.  Exact copies of a document count as one text; removing
+    The text with the smallest ``doc_id`` that has a template is its ``first``, which keeps it, so one
+    copy of everything stays in the corpus.  Exact copies of a document count as one text; removing
     those is a matter for whole documents.  A template needs constant tokens for at least
     the share ``agreement`` of its places after the first ``depth``; one whose lines differ
     only in tokens with digits needs them for that share of all its places.  Lines
@@ -121,21 +134,45 @@ def recurring_lines(
     templates = templates.select("line_key", F.coalesce("template", "line_key").alias("template"))
     found = places.join(templates, "line_key").select("text_key", "line_no", "template", "doc_id", "needs")
     found = written(spark, found, "template-lines")
+    in_text = found.groupBy("template", "text_key").agg(F.min("doc_id").alias("doc_id"), F.min("needs").alias("needs"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
-    often = found.groupBy("template").agg(F.count_distinct("text_key").alias("texts"), first.alias("first"), F.min("needs").alias("needs"))
-    often = often.filter("texts >= needs").select("template", F.col("first.text_key").alias("first_key"))
-    return found.join(often, "template").filter(F.col("text_key") != F.col("first_key")).select("text_key", "line_no", "template")
+    often = in_text.groupBy("template").agg(F.count(F.lit(1)).alias("texts"), first.alias("first"), F.min("needs").alias("least"))
+    often = often.filter("texts >= least").select("template", F.col("first.text_key").alias("first_key"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    found = found.withColumn("salt", F.pmod(F.xxhash64("text_key"), F.lit(SALTS)).cast("int"))
+    again = found.join(often, ["template", "salt"])
+    return again.select("text_key", "line_no", "template", (F.col("needs") > LONG_LINE_TEXTS).alias("short"), (F.col("text_key") == F.col("first_key")).alias("first"))
+
+
+def lines_to_cut(lines: Sequence[str], recurring: dict[int, bool]) -> set[int]:
+    """Numbers of the lines to cut from a text, given those that recur and whether they are short.
+
+    Blank lines count neither as lines nor as a distance between lines.
+    """
+    filled = [n for n, line in enumerate(lines) if line.strip()]
+    cut = {n for n, short in recurring.items() if not short}
+    if len(recurring) - len(cut) <= LARGEST_FRAME * len(filled):
+        run: list[int] = []
+        for place, n in enumerate([*filled, None]):
+            if n in recurring and not lines[n][0].isspace():
+                run.append(n)
+            else:
+                at_edge = place == len(run) or n is None
+                if (len(run) > 1 or at_edge) and sum(len(lines[i]) for i in run) >= FRAME_CHARACTERS:
+                    cut.update(run)
+                run = []
+    return cut
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with the lines that :func:`recurring_lines` finds cut out of ``text``.
+    """``docs`` with the lines that :func:`recurring_lines` finds cut out of ``text``, short ones
+    only where :func:`lines_to_cut` takes them for the frame of a page.
 
     All rows and columns stay; a text that was nothing but recurring lines becomes empty, a
     NULL text stays NULL.  ``n_chars``, where there is one, is brought up to date.
     """
     drops = recurring_lines(spark, docs.select("doc_id", "text"), **options)
     # A text's own lines are all that is gathered per key.
-    drops = drops.groupBy("text_key").agg(F.collect_set("line_no").alias("cut"))
+    drops = drops.groupBy("text_key").agg(F.collect_set(F.struct("line_no", "short", "first")).alias("cut"))
 
     @F.pandas_udf("string")
     def cut_lines(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -143,8 +180,9 @@ def without_recurring_lines(spark: SparkSession, docs: DataFrame, **options) ->
             out = []
             for text, cut in zip(texts, cuts):
                 if text is not None and cut is not None:
-                    gone = set(cut)
-                    text = "\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone)
+                    lines = text.split("\n")
+                    gone = lines_to_cut(lines, {c["line_no"]: c["short"] for c in cut}) - {c["line_no"] for c in cut if c["first"]}
+                    text = "\n".join(line for n, line in enumerate(lines) if n not in gone)
                 out.append(text)
             yield pd.Series(out, dtype=object)
 

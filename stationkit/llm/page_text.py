@@ -10,6 +10,7 @@ passages too.  Where a page has an ``article`` or ``main`` element, its text is
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,8 +27,12 @@ MAIN = {"article", "main"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never part of an article.
 BOILERPLATE = set(
-    "head script style noscript template nav footer aside form button select textarea dialog menu iframe object svg canvas audio video".split()
+    "head title script style noscript template nav footer aside button select textarea label legend dialog menu iframe object svg canvas audio video".split()
 )
+#: Elements that a ``head`` can hold; any other ends it, as its end tag may be left out.
+IN_HEAD = set("title base link meta style script noscript template".split())
+#: A form is left out unless it holds this share of the page's text, as one around a whole page does.
+WHOLE_PAGE = 0.75
 #: Elements that don't end a block of text.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -37,10 +42,12 @@ ROLES = set("navigation banner contentinfo complementary search dialog alert men
 MARKS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer masthead menu nav navbar navigation newsletter notice notices popup promo promotion related share sharing sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Names that mark boilerplate except within an article, where they hold its title.
+HEADER_MARKS = {"header"}
 #: Words that make compounds with those names, such as "site-footer"; "with-sidebar" tells of something else.
-COMPOUND = set("area bar block box button buttons container form icons items links list main media page posts section site slot top unit user wrapper".split())
+COMPOUND = set("area bar block box button buttons container form icons items links list main media page posts reader readers section site slot top unit user visitor wrapper".split())
 #: An opening tag ends open elements of these kinds: up to the named parents.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -54,11 +61,14 @@ CLOSES = {
 SPACE = re.compile(r"\s+")
 
 
-def marks_boilerplate(names: str) -> bool:
+BLOCK_PARENTS = {"article", "main", "div", "section", "body", "td", "li", "blockquote"}
+
+
+def marks_boilerplate(names: str, marks: set[str] = MARKS) -> bool:
     """Whether a class or id attribute has a name, or a compound of known words, that marks boilerplate."""
     for name in names.lower().split():
         parts = set(re.split(r"[-_]+", name))
-        if not parts.isdisjoint(MARKS) and parts <= MARKS | COMPOUND:
+        if not parts.isdisjoint(marks) and parts <= marks | COMPOUND:
             return True
     return False
 
@@ -68,17 +78,21 @@ class PageReader(HTMLParser):
 
     Class and id names are only hints.  So articles in elements that they mark are read as
     well, and the longest belongs to the page's text if it is longer than all that is not marked.
+
+    The places of open elements are kept by tag, so no tag is looked for among all open elements.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool, bool, int, list[bytes], bool, int]] = []  # tag, skipped, in main, first block, parts, marked, marked article
+        self.stack: list[tuple[str, bool, bool, int, list[bytes], bool, int, int]] = []  # tag, skipped, in main, first block, parts, marked, marked article, form
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of open elements in the stack, by tag
         self.skipped = self.in_main = self.has_main = self.marked = False
         self.open_articles = 0
         self.last_main = -1  # first block of the last article or main element that ended
         self.article = 0  # number of the marked article that is open
         self.articles: list[tuple[int, list[str]]] = []  # the block it stands before, its texts
-        self.blocks: list[tuple[bool, str]] = []
+        self.form = self.forms = 0  # number of the form that is open, and of forms so far
+        self.blocks: list[tuple[bool, int, str]] = []  # in main, form, text
         self.words: list[str] = []
         self.hashes: set[int] = set()
         self.spans: list[tuple[int, int, int]] = []  # hash of a subtree with text, its first block, the block after it
@@ -89,32 +103,40 @@ class PageReader(HTMLParser):
             if text and self.article:
                 self.articles[self.article - 1][1].append(text)
             elif text:
-                self.blocks.append((self.in_main, text))
+                self.blocks.append((self.in_main, self.form, text))
             self.words = []
 
+    def last_open(self, tags: set[str]) -> int:
+        """The place of the innermost open element of these kinds, or -1."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=-1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.words.append(" ")
         if tag not in INLINE:
             self.end_block()
-            shut, parents = CLOSES.get(tag, ({"p"}, {"article", "main", "div", "section", "body", "td", "li", "blockquote"}))
-            for n in range(len(self.stack) - 1, -1, -1):
-                if self.stack[n][0] in shut:
-                    self.end_elements(n)
-                    break
-                if self.stack[n][0] in parents:
-                    break
+            shut, parents = CLOSES.get(tag, ({"p"}, BLOCK_PARENTS))
+            at = self.last_open(shut)
+            if at > self.last_open(parents):
+                self.end_elements(at)
+        if self.stack and self.stack[-1][0] == "head" and tag not in IN_HEAD:
+            self.end_elements(len(self.stack) - 1)
         if tag in VOID:
             return
         named = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden")}
         drop = tag in BOILERPLATE or named.get("role") in ROLES or "hidden" in named
         drop = drop or tag == "header" and not (self.in_main or self.article)
-        marked = tag not in ("html", "body", "main") and any(marks_boilerplate(named.get(k, "")) for k in ("class", "id"))
-        self.stack.append((tag, self.skipped, self.in_main, len(self.blocks), [tag.encode()], self.marked, self.article))
+        marks = MARKS if self.in_main or self.article else MARKS | HEADER_MARKS
+        marked = tag not in ("html", "body", "main") and any(marks_boilerplate(named.get(k, ""), marks) for k in ("class", "id"))
+        self.places[tag].append(len(self.stack))
+        self.stack.append((tag, self.skipped, self.in_main, len(self.blocks), [tag.encode()], self.marked, self.article, self.form))
+        if tag == "form" and not self.form:
+            self.form = self.forms = self.forms + 1
         self.open_articles += tag == "article"
         self.skipped = self.skipped or drop
         self.marked = self.marked or marked
         if tag in MAIN and not self.skipped:
+            self.form = 0
             if tag == "main":
                 self.marked, self.article = False, 0
             if not self.marked:
@@ -125,19 +147,17 @@ class PageReader(HTMLParser):
                 self.marked, self.article = False, len(self.articles)
 
     def handle_endtag(self, tag: str) -> None:
-        for n in range(len(self.stack) - 1, -1, -1):
-            if self.stack[n][0] == tag:
-                self.end_elements(n)
-                return
-            if self.stack[n][0] in MAIN and tag in INLINE | {"p"}:
-                return  # a stray end tag doesn't end the article
+        # A stray end tag doesn't end the article around it.
+        if self.places[tag] and (tag not in INLINE | {"p"} or self.places[tag][-1] > self.last_open(MAIN)):
+            self.end_elements(self.places[tag][-1])
 
     def end_elements(self, depth: int) -> None:
         """End the open elements down to ``depth``."""
         while len(self.stack) > depth:
             if self.stack[-1][0] not in INLINE:
                 self.end_block()
-            tag, self.skipped, self.in_main, first, parts, self.marked, self.article = self.stack.pop()
+            tag, self.skipped, self.in_main, first, parts, self.marked, self.article, self.form = self.stack.pop()
+            self.places[tag].pop()
             mark = xxhash.xxh64_intdigest(b"\x00".join(parts)) - (1 << 63)
             if self.stack:
                 self.stack[-1][4].append(mark.to_bytes(8, "little", signed=True))
@@ -162,24 +182,33 @@ class PageReader(HTMLParser):
         self.end_elements(0)
         self.end_block()
         at, longest = max(self.articles, key=lambda article: sum(map(len, article[1])), default=(0, []))
-        if sum(map(len, longest)) > sum(len(text) for main, text in self.blocks if main or not self.has_main):
-            self.blocks[at:at] = [(True, text) for text in longest]
+        if sum(map(len, longest)) > sum(len(text) for main, _, text in self.blocks if main or not self.has_main):
+            self.blocks[at:at] = [(True, 0, text) for text in longest]
             n = len(longest)
             self.spans = [(mark, a + n * (a >= at), b + n * (b > at)) for mark, a, b in self.spans if not a < at < b]
             self.has_main = True
         return self
 
+    def possible(self) -> list[str | None]:
+        """The text of every block, None where it can't be the page's text."""
+        blocks = [(form, text) if main or not self.has_main else (form, None) for main, form, text in self.blocks]
+        size = Counter()
+        for form, text in blocks:
+            size[form] += len(text or "")
+        least = WHOLE_PAGE * size.total()
+        return [text if not form or size[form] >= least else None for form, text in blocks]
+
     def choice(self) -> tuple[list[str], list[tuple[int, int, int]]]:
         """The blocks that can be the page's text, and the subtrees that hold some of them."""
         blocks, at = [], [0]
-        for main, text in self.blocks:
-            if main or not self.has_main:
+        for text in self.possible():
+            if text is not None:
                 blocks.append(text)
             at.append(len(blocks))
         return blocks, [(mark, at[a], at[b]) for mark, a, b in self.spans if at[a] < at[b]]
 
     def text(self) -> str:
-        return "\n\n".join(text for main, text in self.blocks if main or not self.has_main)
+        return "\n\n".join(text for text in self.possible() if text is not None)
 
 
 READ = (
@@ -229,18 +258,16 @@ def without_templates(
     return pd.Series(texts, dtype=object)
 
 
-def site_templates(read: DataFrame, min_pages: int = 3, min_share: float = 0.3, enough_pages: int = 50) -> DataFrame:
+def site_templates(read: DataFrame, min_pages: int = 5) -> DataFrame:
     """Templates to delete from pages whose text can hold some: ``host``, ``page_key`` and ``templates``.
 
-    A subtree is a template of a host if it stands on at least ``min_pages`` different pages and
-    on the share ``min_share`` of them; ``enough_pages`` are enough on a host of any size.  Exact copies of a page count once.
+    A subtree is a template of a host if it stands on at least ``min_pages`` different pages,
+    whatever the size of the host.  Exact copies of a page count once.
     """
     once = read.filter("has_html").groupBy("host", "page_key")
     pages = once.agg(F.any_value("subtrees").alias("subtrees"), F.any_value(F.col("text").isNull()).alias("unsure"))
-    size = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
     each = pages.select("host", "page_key", "unsure", F.explode("subtrees").alias("subtree"))
-    often = each.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= min_pages)
-    often = often.join(size, "host").filter(F.col("pages") >= F.least(min_share * F.col("host_pages"), F.lit(enough_pages))).select("host", "subtree")
+    often = each.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= min_pages).drop("pages")
     found = each.filter("unsure").join(often, ["host", "subtree"])
     return found.groupBy("host", "page_key").agg(F.collect_list("subtree").alias("templates"))
 

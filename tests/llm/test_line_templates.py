@@ -12,8 +12,8 @@ def made_up_documents():
     rng = random.Random(4)
     rows, want = [], []
     for i in range(40):
-        own = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(rng.randint(3, 40))) for _ in range(4)]
-        lines, kept = list(own), list(own)
+        own = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(rng.randint(3, 40))) for _ in range(8)]
+        lines = list(own)
         shared = []
         if i % 4 == 0:
             shared.append(PASSAGE)
@@ -24,12 +24,9 @@ def made_up_documents():
         if i in (1, 2, 7):
             shared.append("Only three documents have this line")
         for s in shared:
-            at = rng.randint(0, len(lines))
+            at = rng.randint(0, len(lines)) if s == PASSAGE else 0
             lines.insert(at, s)
-            if s.startswith("Only") or i == 0:
-                kept.insert(at, s)
-        if s := [x for x in lines if x in own or x.startswith("Only") or i == 0]:
-            kept = s
+        kept = [x for x in lines if x in own or x.startswith("Only") or i == 0]
         lines += ["Yes.", ""]
         kept += ["Yes.", ""]
         rows.append((i, "\n".join(lines), 0, i))
@@ -64,18 +61,53 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert cut_texts(spark, texts) == texts
 
 
+def own_lines(i):
+    """Three lines that only the i-th text has, made up for the test."""
+    return [f"{w}{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for w in ("own", "self", "sole")]
+
+
 def test_templates_are_found_however_often_each_value_of_a_field_occurs(spark):
     names, towns = ["Ada", "Bob", "Cy", "Di", "Eve", "Flo"], ["Ulm", "Bonn", "Kiel", "Jena", "Trier", "Essen"]
     notices = [f"This page was written by {name} from {town} for our readers" for name in names for town in towns]
-    assert cut_texts(spark, [f"{n}\nOwn{chr(97 + i % 26)}{i // 26}" for i, n in enumerate(notices)])[1:] == [
-        f"Own{chr(97 + i % 26)}{i // 26}" for i in range(1, len(notices))
-    ]
+    texts = [[n, *own_lines(i)] for i, n in enumerate(notices)]
+    assert cut_texts(spark, ["\n".join(t) for t in texts])[1:] == ["\n".join(t[1:]) for t in texts[1:]]
 
 
 def test_the_texts_needed_depend_on_the_length_of_a_line(spark):
     chinese = "版权所有2024年本网站所有文章未经许可不得转载违者必究"
-    texts = [f"own{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(120)]
     shared = {PASSAGE: 2, "Read more.": 60, "Share": 110, "2 / 3": 8, "No.": 90, "Go on.": 40, chinese: 5, "": 120}
-    whole = ["\n".join([text, *(line for line, n in shared.items() if i < n)]) for i, text in enumerate(texts)]
-    left = ["\n".join([text, *(line for line in ("No.", "Go on.", "") if i < shared[line])]) for i, text in enumerate(texts)]
-    assert cut_texts(spark, whole) == [whole[0], *left[1:]]
+    own = ["\n".join(line for n in range(6) for line in own_lines(6 * i + n)) for i in range(120)]
+    whole = ["\n".join([text, *(line for line, n in shared.items() if i < n)]) for i, text in enumerate(own)]
+    left = ["\n".join([text, *(line for line in ("No.", "Go on.", "") if i < shared[line])]) for i, text in enumerate(own)]
+    got = cut_texts(spark, whole)
+    assert got[:60] == [whole[0], *left[1:60]]
+    assert got[60:] == whole[60:]  # "Share" alone is too little to tell
+
+
+def code_documents(n):
+    """Invented small functions whose lines are common ones, each with a footer of its site."""
+    rng = random.Random(n)
+    body = ["total = 0", "for item in items:", "    total += item", "    if item is None:", "        continue", "result = []", "    result.append(item)",
+            "return total", "return result", "if not items:", "    return None", "items = sorted(items)", "print(total)", "while True:", "    break"]
+    names = ["".join(rng.choices("abcdefghij", k=8)) for _ in range(n)]
+    return ["\n".join([f"def {name}(items):", *("    " + line for line in rng.sample(body, rng.randint(4, 9)))]) for name in names]
+
+
+def test_code_stays_whole_and_footers_go_at_every_corpus_size(spark):
+    footer = "Copyright 2024 by the makers of this site"
+    for n in (120, 1200):
+        code = code_documents(n)
+        prose = ["\n".join(" ".join(own_lines(20 * i + k)) for k in range(6)) for i in range(n)]
+        got = cut_texts(spark, code + [f"{text}\n\n{footer}" for text in prose])
+        assert got[:n] == code
+        assert got[n + 1 :] == [text + "\n" for text in prose[1:]]
+
+
+def test_lines_to_cut():
+    lines = [f"{c} line of this text" for c in "ab"] + [""] + [f"{c} line of this text" for c in "cdefghi"]
+    assert lt.lines_to_cut(lines, {4: True}) == set()  # alone in the middle
+    assert lt.lines_to_cut(lines, {4: False}) == {4}
+    assert lt.lines_to_cut(lines, {0: True, 4: True, 9: True}) == {0, 9}
+    assert lt.lines_to_cut(lines, {1: True, 3: True}) == {1, 3}  # a blank line doesn't part them
+    assert lt.lines_to_cut(lines, {0: True, 1: True, 3: True, 4: True, 9: False}) == {9}  # too much of the text
+    assert lt.lines_to_cut([*lines, "  indented, as code is"], {9: True, 10: True}) == set()
