@@ -127,7 +127,8 @@ class LeakFinder:
         return ws
 
     def _add_walks(self, rng: np.random.Generator, recall: float) -> None:
-        """Add walks until edited copies of the items are found with the wanted recall."""
+        """Add walks until edited copies of the items are found with the wanted recall, whatever
+        their length.  Lengths that have reached it take no more walks."""
         pad = [0] * (2 * self.longest + SAMPLES)
         trials = []
         for _, _, own in self.classes:
@@ -135,10 +136,12 @@ class LeakFinder:
             tails = rng.integers(len(self.vocabulary) + 1, size=(len(picks), len(pad)))
             edited = [self._edited(rng, n) + tail.tolist() for n, tail in zip(picks, tails)]
             trials.append([picks, edited, np.zeros(len(picks), bool)])
-        while self.classes and np.mean(np.concatenate([t[2] for t in trials])) < recall:
+        while any(found.mean() < recall for *_, found in trials):
             coins = rng.integers(0, 2, (self._steps(self.longest) + 1, len(self.vocabulary) + 1)).astype(np.int64)
             self.walks.append(coins)
             for (shortest, _, own), tables, (picks, edited, found) in zip(self.classes, self.tables, trials):
+                if found.mean() >= recall:
+                    continue
                 samples = np.array([np.sort(rng.choice(self._steps(shortest), SAMPLES, replace=False)) for _ in range(KEYS_PER_WALK)])
 
                 def keys_of(lists: list[list[int]]) -> np.ndarray:

@@ -153,11 +153,14 @@ def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame
 
 def one_per_group(spark: SparkSession, docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, ...) with one row of each near-duplicate group: the
-    one with the smallest ``doc_id``.  Rows without a ``doc_id`` are kept as they are.
+    one with the smallest ``doc_id``.  Rows without a ``doc_id`` are kept as they are, and of rows
+    that share one only those with the same fingerprint replace each other.
     """
     groups = written(spark, near_duplicate_groups(spark, docs, shingle=shingle, max_bits=max_bits), "groups")
     heads = groups.filter("doc_id = component_id").groupBy("doc_id").count()
     single = docs.join(heads.filter("count = 1").select("doc_id"), "doc_id", "left_semi")
     # Only ids that occur more than once go through a shuffle of whole rows.
-    repeated = docs.join(heads.filter("count > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    repeated = docs.join(heads.filter("count > 1").select("doc_id"), "doc_id", "left_semi")
+    rows = repeated.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", fingerprint(F.col("text"), shingle).alias("fp"))
+    repeated = rows.dropDuplicates(["doc_id", "fp"]).select("row.*")
     return single.unionByName(repeated).unionByName(docs.filter("doc_id is null"))

@@ -73,3 +73,9 @@ def test_groups_of_odd_documents(spark):
 def test_repeated_rows_of_a_head_are_kept_once(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "x y z")], "doc_id bigint, text string")
     assert sorted(r.doc_id for r in simhash.one_per_group(spark, docs).collect()) == [1, 2]
+
+
+def test_rows_that_share_an_id_but_no_text_both_stay(spark):
+    texts = ["one two three four five six", "a wholly different text with other words in it"]
+    docs = spark.createDataFrame([(1, texts[0], 5), (1, texts[1], 5), (1, texts[0], 5), (2, texts[0], 5)], "doc_id bigint, text string, fp int")
+    assert sorted(r.text for r in simhash.one_per_group(spark, docs).collect()) == sorted(texts)
