@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationkit.config import MEASURES
 from stationkit.functions.weather import relative_humidity
-from stationkit.operators import cleaning, impute as imp, profile, quality, rollup
+from stationkit.operators import cleaning, impute as imp, outliers, profile, quality, rollup
 from stationkit.operators.series import with_key_values
 from stationkit.session import run_dir, use_utc
 from stationkit.sources.readings import READING_COLUMNS, read_readings, timed
@@ -321,6 +321,18 @@ def daily_after_imputation(spark: SparkSession, data_dir: str, out_dir: str | No
     return _write_report(spark, d, out_dir, "daily")
 
 
+def outlier_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Spikes in temperature, dew point and humidity against the values around them.  Writes the
+    readings without them, ready for gap filling, and their number per station and measure."""
+    r = _readings(spark, data_dir)
+    out = out_dir or run_dir(spark, "outliers")
+    outliers.outlier_readings(r, **options).write.mode("overwrite").parquet(f"{out}/outliers")
+    found = spark.read.parquet(f"{out}/outliers")
+    outliers.without_outliers(r, found).write.mode("overwrite").parquet(f"{out}/readings")
+    found.groupBy("station", "measure").agg(F.count(F.lit(1)).alias("outliers")).write.mode("overwrite").parquet(f"{out}/counts")
+    return found
+
+
 def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of consecutive NULLs per station and measure: first reading, start,
     end, length, and the times of the rows just before and after."""
