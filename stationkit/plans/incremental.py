@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationkit.config import HOURLY_MAX_OFFSET_MINUTES, MEASURES
 from stationkit.functions.timestamps import hour_bucket, in_first_half_hour
+from stationkit.operators.climate import combined, hourly_states
 from stationkit.operators.impute import impute
 from stationkit.operators.late_rows import touched_days
 from stationkit.operators.rollup import hourly_rollup
@@ -99,3 +100,27 @@ def refresh_imputed(spark: SparkSession, readings: DataFrame, table_path: str) -
     run = F.unix_micros(F.lit(readings.agg(F.max("received_at")).first()[0]).cast("timestamp"))
     stored.merge_latest(spark, table_path, changes.drop("change").withColumn("_run", run), ["reading_id"], ["_run"], "_month")
     return changes.select(*IMPUTED_COLUMNS, "change")
+
+
+def add_to_states(spark: SparkSession, readings: DataFrame, table_path: str) -> DataFrame:
+    """Add the readings that landed since the last run to the stored hourly states and return
+    all states.
+
+    States carry the landing time that their run covered, and a stopped run either changes
+    nothing or is finished first, so every reading is added exactly once.  Only the months
+    that new readings lie in are rewritten.
+    """
+    since = stored.read(spark, table_path).agg(F.max("_covered")).first()[0] if stored.is_stored(spark, table_path) else None
+    landed = F.unix_micros("received_at")
+    new = readings if since is None else readings.filter(landed > since)
+    covered = new.agg(F.max(landed)).first()[0]
+    if covered is None and since is not None:
+        return stored.read(spark, table_path)
+    fresh = hourly_states(new).withColumn("_month", F.date_format("hour", "yyyy-MM"))
+    if since is not None:
+        fresh = written(spark, fresh, "fresh-states")
+        months = [r[0] for r in fresh.select("_month").distinct().collect()]
+        old = stored.read(spark, table_path).filter(F.col("_month").isin(months)).drop("_covered")
+        fresh = combined(fresh.unionByName(old), "station", "hour", "_month")
+    stored.replace_partitions(spark, table_path, fresh.withColumn("_covered", F.lit(covered).cast("bigint")), ["_month"])
+    return stored.read(spark, table_path)

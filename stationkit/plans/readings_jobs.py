@@ -380,6 +380,15 @@ def incremental_imputation_refresh(
     return refresh_imputed(spark, r, path)
 
 
+def climate_report(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Monthly and yearly climate per station.  Readings that landed since the last run are
+    added to stored hourly states, and the report is made from those alone."""
+    from stationkit.operators import climate
+    from stationkit.plans.incremental import add_to_states
+
+    return climate.climate_report(add_to_states(spark, _readings(spark, data_dir), table_path or run_dir(spark, "hourly-states")))
+
+
 def cleaning_stage_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per stage of cleaning the readings: landed, without empty
     rows, imputed, hourly and daily.  Shows how rows, columns, stations and the
