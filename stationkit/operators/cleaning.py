@@ -61,22 +61,15 @@ def bounds_changes(df: DataFrame) -> DataFrame:
 def bounds_violations(df: DataFrame) -> DataFrame:
     """Per (station, measure) with a value outside its bounds: counts below and above,
     and the measure's min and max at that station."""
-    parts = []
-    for m, (lo, hi) in BOUNDS.items():
-        c = F.col(m)
-        parts.append(
-            df.groupBy("station").agg(
-                F.lit(m).alias("measure"),
-                F.count_if(c < lo).alias("below"),
-                F.count_if(c > hi).alias("above"),
-                F.min(c).alias("min_value"),
-                F.max(c).alias("max_value"),
-            )
+    facts = [
+        F.struct(
+            F.lit(m).alias("measure"), F.count_if(F.col(m) < lo).alias("below"), F.count_if(F.col(m) > hi).alias("above"),
+            F.min(m).alias("min_value"), F.max(m).alias("max_value"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter((F.col("below") > 0) | (F.col("above") > 0))
+        for m, (lo, hi) in BOUNDS.items()
+    ]
+    per_station = df.groupBy("station").agg(F.array(*facts).alias("measures"))
+    return per_station.select("station", F.inline("measures")).filter((F.col("below") > 0) | (F.col("above") > 0))
 
 
 def duplicate_groups(df: DataFrame, key: Sequence[str] = DUPLICATE_KEY) -> DataFrame:

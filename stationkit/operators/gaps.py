@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationkit.config import MEASURES
 from stationkit.operators.series import POS, add_positions, nearest_anchors
+from stationkit.session import written
 
 
 def gap_runs(series: DataFrame, measures: Sequence[str] = MEASURES, chunk_unit: str = "day") -> DataFrame:
@@ -20,7 +21,8 @@ def gap_runs(series: DataFrame, measures: Sequence[str] = MEASURES, chunk_unit:
     assembles runs of any length without a per-station task.
     """
     key, order = ["station"], ["datetime_utc", "reading_id"]
-    d = add_positions(series, key, order, chunk_unit)
+    # Written once: the windowed pass and the per-day summary both read the positions.
+    d = written(series.sparkSession, add_positions(series, key, order, chunk_unit), "gap-positions")
     t = F.col("datetime_utc")
     anchors = {m: (F.col(m).isNotNull(), {POS: F.col(POS), "t": t}) for m in measures}
     d = nearest_anchors(d, key, order, anchors)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationkit.config import ALL_STATIONS, MEASURES
 from stationkit.functions.numeric import round2
+from stationkit.session import written
 
 QUALITY_COLUMNS = (
     "scope", "station", "column", "total_rows", "missing_count", "missing_percent",
@@ -43,6 +44,35 @@ def _scope_rows(long: DataFrame, aggs: list[Column]) -> DataFrame:
     )
 
 
+def exact_quantiles(counted: DataFrame, shares: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
+    """Exact quantiles per ``column`` of values counted in ``n``, linear between order statistics,
+    as an array ``q``.
+
+    The distinct values are sorted over many tasks, each part learns how many values come before
+    it from the parts' totals, and only the values at the wanted ranks are picked.  So no task
+    holds all distinct values of a measure.
+    """
+    values = counted.filter("value is not null").groupBy("column", "value").agg(F.sum("n").alias("n"))
+    parts = values.repartitionByRange("column", "value").withColumn("part", F.spark_partition_id())
+    parts = written(counted.sparkSession, parts, "sorted-values")
+    totals = parts.groupBy("column", "part").agg(F.sum("n").alias("held"))
+    upto = Window.partitionBy("column").orderBy("part")
+    size = Window.partitionBy("column")
+    totals = totals.select("column", "part", (F.sum("held").over(upto) - F.col("held")).alias("before"), F.sum("held").over(size).alias("size"))
+    own = Window.partitionBy("column", "part").orderBy("value")
+    ranked = parts.withColumn("upto", F.sum("n").over(own)).join(totals, ["column", "part"]).withColumn("upto", F.col("before") + F.col("upto"))
+    picks = []
+    for k, share in enumerate(shares):
+        at = F.lit(share) * (F.col("size") - 1)  # counted from 0
+        low, high = F.floor(at), F.ceil(at)
+        holds = [(F.col("upto") - F.col("n") <= rank) & (F.col("upto") > rank) for rank in (low, high)]
+        picks += [F.max(F.when(h, F.col("value"))).alias(f"{end}{k}") for h, end in zip(holds, ("low", "high"))]
+        picks.append(F.max(at - low).alias(f"rest{k}"))
+    found = ranked.groupBy("column").agg(*picks)
+    between = [F.col(f"low{k}") + (F.col(f"high{k}") - F.col(f"low{k}")) * F.col(f"rest{k}") for k in range(len(shares))]
+    return found.select("column", F.array(*between).alias("q"))
+
+
 def quality_report(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Rows, missing share, counts by provenance flag, imputed share and exact
     mean/median/min/max/quartiles/IQR per (station, measure), plus an
@@ -52,12 +82,13 @@ def quality_report(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFra
     Rows are first counted per (station, measure, value, flag), a plain
     aggregate with map-side combine; the report then works on those counts,
     with Spark's exact frequency-weighted ``percentile`` (linear between order
-    statistics).  The network-wide row therefore holds one entry per distinct
-    value, not per reading.  :func:`approx_quantiles` is the fixed-memory
-    alternative for measures with very many distinct values.
+    statistics) per station.  The network-wide quantiles come from
+    :func:`exact_quantiles`, which spreads a measure's values over many tasks.
+    :func:`approx_quantiles` is the fixed-memory alternative.
     """
     long = measures_long(df, measures)
     counted = long.groupBy("station", "column", "value", "flag").agg(F.count(F.lit(1)).alias("n"))
+    counted = written(df.sparkSession, counted, "value-counts")
     v, f, n = F.col("value"), F.col("flag"), F.col("n")
     present = F.when(v.isNotNull(), n)
     aggs = [
@@ -68,9 +99,11 @@ def quality_report(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFra
         (F.sum(v * n) / F.sum(present)).alias("_mean"),
         F.min(v).alias("_min"),
         F.max(v).alias("_max"),
-        F.percentile(v, [0.25, 0.5, 0.75], n).alias("_q"),
     ]
-    g = _scope_rows(counted, aggs)
+    per_station = counted.groupBy("column", "station").agg(*aggs, F.percentile(v, [0.25, 0.5, 0.75], n).alias("_q"))
+    overall = counted.groupBy("column").agg(*aggs).join(exact_quantiles(counted).withColumnRenamed("q", "_q"), "column", "left")
+    overall = overall.withColumns({"scope": F.lit("all"), "station": F.lit(ALL_STATIONS)})
+    g = per_station.withColumn("scope", F.lit("station")).unionByName(overall)
     imputed = F.col("interpolated_count") + F.col("forward_backward_filled_count") + F.col("calculated_count")
     q1, med, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]
     g = g.withColumns(

@@ -228,8 +228,11 @@ def rule_based_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("reading_id", "station", "datetime_utc", *[F.col(imp.stage(m, "t3")).alias(m) for m in MEASURES])
 
 
-def imputed_table(spark: SparkSession, data_dir: str, keep_stages: bool = False) -> DataFrame:
-    """The imputed observations (values plus flags), NaN read as NULL."""
+def imputed_table(spark: SparkSession, data_dir: str, keep_stages: bool = False, stored_path: str | None = None) -> DataFrame:
+    """The imputed observations (values plus flags), NaN read as NULL.  ``stored_path`` names a
+    table that :func:`impute_readings` wrote before, which is then read instead."""
+    if stored_path:
+        return use_utc(spark).read.parquet(stored_path)
     r = _readings(spark, data_dir).select(*OBSERVATION)
     return imp.impute(r, keep_stages=keep_stages)
 
@@ -303,21 +306,27 @@ def imputation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.unionByName(total)
 
 
-def imputed_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def imputed_quality_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, imputed_path: str | None = None
+) -> DataFrame:
     """Quality report over the imputed values, counting values by provenance flag."""
-    d = imputed_table(spark, data_dir)
+    d = imputed_table(spark, data_dir, stored_path=imputed_path)
     return _write_report(spark, quality.quality_report(d), out_dir, "imputed-quality")
 
 
-def hourly_after_imputation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def hourly_after_imputation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, imputed_path: str | None = None
+) -> DataFrame:
     """Hourly rollup of the imputed values, written as a CSV folder."""
-    h = rollup.hourly_rollup(imputed_table(spark, data_dir))
+    h = rollup.hourly_rollup(imputed_table(spark, data_dir, stored_path=imputed_path))
     return _write_report(spark, h, out_dir, "hourly")
 
 
-def daily_after_imputation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def daily_after_imputation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, imputed_path: str | None = None
+) -> DataFrame:
     """Daily rollup of all imputed values, written as a CSV folder."""
-    d = rollup.daily_rollup(imputed_table(spark, data_dir))
+    d = rollup.daily_rollup(imputed_table(spark, data_dir, stored_path=imputed_path))
     return _write_report(spark, d, out_dir, "daily")
 
 

@@ -44,8 +44,4 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     scan into enough partitions are left alone (no shuffle).
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    try:
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        have = 0
-    return df if have >= want else df.repartition(want)
+    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)

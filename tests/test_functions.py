@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+
 from stationkit.functions.numeric import round2
 from stationkit.functions.timestamps import in_first_half_hour
 from stationkit.functions.weather import circular_mean, relative_humidity, round_direction
@@ -78,3 +80,14 @@ def test_station_day_coverage_counts_hours(spark):
     df = spark.createDataFrame([(i, "S", t, 1.0, 1.0, 1.0, 0.0, 1.0, 1.0, 1.0) for i, t in enumerate(times)], OBS)
     r = rollup.station_day_coverage(df).first()
     assert (r.readings, r.hours_with_data, r.hours_in_rollup) == (3, 2, 2)
+
+
+def test_exact_quantiles_over_many_parts(spark):
+    rng = np.random.default_rng(3)
+    values = {"a": np.round(rng.standard_normal(2000), 2), "b": np.array([4.0]), "c": np.repeat([1.0, 2.0, 9.0], [5, 1, 6])}
+    rows = [(c, float(v), 1) for c, vs in values.items() for v in vs] + [("a", None, 7), ("d", None, 1)]
+    counted = spark.createDataFrame(rows, "column string, value double, n bigint")
+    got = {r.column: r.q for r in quality.exact_quantiles(counted).collect()}
+    assert got.keys() == values.keys()
+    for c, vs in values.items():
+        assert np.allclose(got[c], np.quantile(vs, [0.25, 0.5, 0.75]))
