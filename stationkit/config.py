@@ -82,6 +82,8 @@ HEADER_ALIASES: dict[str, str] = {
 }
 # Header substrings (any case) that mark logger housekeeping columns.
 JUNK_HEADER_PARTS: tuple[str, ...] = ("serial", "battery")
+# The cut header (any case) of the column that holds the logger's serial number.
+SERIAL_HEADER = "serial number"
 # The timestamp header that keeps its full name when headers are cut.
 UTC_HEADER = "Datetime_UTC"
 

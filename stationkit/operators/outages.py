@@ -43,13 +43,13 @@ def station_outages(spark: SparkSession, readings: DataFrame, factor: float = 3.
 
 
 def ranked_neighbours(pairs: DataFrame) -> DataFrame:
-    """Per station its neighbours by falling correlation, ties by name, each with the mean
+    """Per station its neighbours by falling correlation (to 12 digits), ties by name, each with the mean
     difference to add to the neighbour's values.  One row per ordered pair of stations."""
     known = pairs.filter(F.col("correlation").isNotNull())
     both = known.selectExpr("station_a AS station", "station_b AS neighbour", "correlation", "mean_diff AS offset").unionByName(
         known.selectExpr("station_b AS station", "station_a AS neighbour", "correlation", "-mean_diff AS offset")
     )
-    order = Window.partitionBy("station").orderBy(F.desc("correlation"), "neighbour")
+    order = Window.partitionBy("station").orderBy(F.desc(F.round("correlation", 12)), "neighbour")
     return both.withColumn("rank", F.row_number().over(order))
 
 
