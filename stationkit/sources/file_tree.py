@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,12 @@ def _qualified(spark: SparkSession, root: str) -> str:
     return fs.makeQualified(p).toString().rstrip("/") + "/"
 
 
+def relative_path(spark: SparkSession, root: str, path: Column) -> Column:
+    """``path``, as Spark's file sources print it, relative to ``root``."""
+    prefix = _qualified(spark, root)
+    return F.when(F.startswith(path, F.lit(prefix)), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+
+
 def read_file_tree(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Every file at any depth under ``root`` as (file_id, path, size_bytes,
     modified_at, content), ``path`` relative to ``root`` with '/' separators.
@@ -27,9 +33,7 @@ def read_file_tree(spark: SparkSession, root: str, glob: str | None = None) -> D
     if glob:
         r = r.option("pathGlobFilter", glob)
     files = r.load(root)
-    prefix = _qualified(spark, root)
-    raw = F.col("path")
-    rel = F.when(F.startswith(raw, F.lit(prefix)), F.substr(raw, F.lit(len(prefix) + 1))).otherwise(raw)
+    rel = relative_path(spark, root, F.col("path"))
     return files.select(
         F.xxhash64(rel).alias("file_id"),
         rel.alias("path"),

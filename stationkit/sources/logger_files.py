@@ -179,7 +179,7 @@ def header_map(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _field(name: str) -> Column:
+def line_field(name: str) -> Column:
     """Text of the leftmost header position named ``name`` in the current line ``x``."""
     pos = F.array_position(F.col("canon"), F.lit(name))
     return F.when(pos > 0, F.get(F.col("x.f"), (pos - 1).cast("int")))
@@ -191,8 +191,8 @@ def time_text() -> Column:
     def has(n: str) -> Column:
         return F.array_contains(F.col("canon"), F.lit(n))
 
-    joined = F.concat(F.coalesce(_field("date"), F.lit("")), F.lit(" "), F.coalesce(_field("time"), F.lit("")))
-    t = F.when(has("datetime_utc"), _field("datetime_utc")).when(has("date/time"), _field("date/time")).otherwise(joined)
+    joined = F.concat(F.coalesce(line_field("date"), F.lit("")), F.lit(" "), F.coalesce(line_field("time"), F.lit("")))
+    t = F.when(has("datetime_utc"), line_field("datetime_utc")).when(has("date/time"), line_field("date/time")).otherwise(joined)
     return F.trim(t)
 
 
@@ -209,6 +209,12 @@ def canonical_observations(parsed: DataFrame, measures=MEASURES, with_time_text:
         cells = F.filter(F.transform("loaded", lambda x: F.get(x["f"], (pos - 1).cast("int"))), lambda c: ~is_missing(c))
         varies[f"_v_{m}"] = (pos > 0) & F.coalesce(F.array_min(cells) < F.array_max(cells), F.lit(False))
     d = explode_carrying(parsed, "loaded", "x", ["file_id", "station", "canon"], varies)
+    return measured_lines(d, measures, with_time_text)
+
+
+def measured_lines(d: DataFrame, measures=MEASURES, with_time_text: bool = False) -> DataFrame:
+    """Observations of parsed lines: ``x`` holds a line's number and fields (``line_no``, ``f``),
+    ``canon`` its file's column names and ``_v_<measure>`` whether the measure varies in the file."""
     d = d.withColumn("_tt", time_text())
     d = with_utc_time(d, F.when(F.length("_tt") > 0, F.col("_tt")), "datetime_utc")
     cols = [
@@ -216,7 +222,7 @@ def canonical_observations(parsed: DataFrame, measures=MEASURES, with_time_text:
         F.col("x.line_no").alias("line_no"),
         "datetime_utc",
         "station",
-        *[F.when(F.col(f"_v_{m}"), to_number(_field(m))).alias(m) for m in measures],
+        *[F.when(F.col(f"_v_{m}"), to_number(line_field(m))).alias(m) for m in measures],
     ]
     if with_time_text:
         cols.append(F.col("_tt").alias("time_text"))
