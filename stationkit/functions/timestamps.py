@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from stationkit.config import HOURLY_MAX_OFFSET_MINUTES
 
+#: Put before years of two digits.
+CENTURY = "20"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,11 +36,13 @@ def in_first_half_hour(ts: Column | str, max_offset_minutes: int = HOURLY_MAX_OF
 
 
 def _normalized(text: Column) -> Column:
-    t = F.trim(text)
+    t = F.upper(F.trim(text))
     t = F.regexp_replace(t, r"^(\d{4}-\d{1,2}-\d{1,2})T", "$1 ")
+    t = F.regexp_replace(t, r"^(\d{1,2}/\d{1,2}/)(\d{2} )", "$1" + CENTURY + "$2")
     t = F.regexp_replace(t, r"(\d)Z$", "$1 +0000")
     t = F.regexp_replace(t, r"([+-]\d{2}):(\d{2})$", "$1$2")
-    return F.regexp_replace(t, r"(:\d{2})\s*([+-]\d{4})$", "$1 $2")
+    t = F.regexp_replace(t, r"(\d)\s*([AP]M)", "$1 $2")
+    return F.regexp_replace(t, r"(:\d{2}|:\d{2}\.\d+|[AP]M)\s*([+-]\d{4})$", "$1 $2")
 
 
 def _with_offset(t: Column) -> Column:
@@ -45,30 +50,22 @@ def _with_offset(t: Column) -> Column:
 
 
 def _parse_full(full: Column) -> Column:
-    us = full.rlike(r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}")
-    iso = full.rlike(r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}")
-    secs = full.rlike(r"^\S+ \d{1,2}:\d{2}:\d{2} [+-]\d{4}$")
-    mins = full.rlike(r"^\S+ \d{1,2}:\d{2} [+-]\d{4}$")
-
-    def p(fmt: str) -> Column:
-        return F.try_to_timestamp(full, F.lit(fmt))
-
-    return (
-        F.when(us & secs, p("M/d/yyyy H:mm:ss Z"))
-        .when(us & mins, p("M/d/yyyy H:mm Z"))
-        .when(iso & secs, p("yyyy-M-d H:mm:ss Z"))
-        .when(iso & mins, p("yyyy-M-d H:mm Z"))
-    )
+    found = F
+    for date, date_format in ((r"\d{1,2}/\d{1,2}/\d{4}", "M/d/yyyy"), (r"\d{4}-\d{1,2}-\d{1,2}", "yyyy-M-d")):
+        for half, time_format in (("", "H:mm[:ss][.SSSSSSSSS]"), (" [AP]M", "h:mm[:ss][.SSSSSSSSS] a")):
+            shape = rf"^{date} \d{{1,2}}:\d{{2}}(:\d{{2}}(\.\d{{1,9}})?)?{half} [+-]\d{{4}}$"
+            found = found.when(full.rlike(shape), F.try_to_timestamp(full, F.lit(f"{date_format} {time_format} Z")))
+    return found
 
 
 def parse_utc(text: Column | str) -> Column:
     """Parse timestamp text to a UTC instant; unparseable or empty text gives NULL.
 
-    Accepted: month-first dates (``07/01/2023``) or ISO dates (``2023-07-01``,
-    optionally with ``T``), a time with or without seconds, and an optional UTC
-    offset (``-0300``, ``-03:00``, ``Z``).  Text with an offset is converted to
-    UTC; text without one is taken as UTC, whatever the session zone.  The text's
-    shape picks one pattern, so each value is parsed once.  Over many rows prefer
+    Accepted: month-first dates (``07/01/2023``, ``7/1/23``) or ISO dates (``2023-07-01``,
+    optionally with ``T``), a time with or without seconds and their fractions, on 24 hours
+    or with AM or PM, and an optional UTC offset (``-0300``, ``-03:00``, ``Z``).  Text with
+    an offset is converted to UTC; text without one is taken as UTC, whatever the session
+    zone.  Years of two digits lie in this century.  The text's shape picks one pattern, so each value is parsed once.  Over many rows prefer
     :func:`with_utc_time`, which computes the normalised text once per row.
     """
     return _parse_full(_with_offset(_normalized(_col(text))))
