@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from stationkit.operators.components import connected_components
 from stationkit.operators.rollup import hourly_rollup
+from stationkit.operators.station_pairs import paired_stations
+from stationkit.session import written
 
 
 def hourly_temperature(readings: DataFrame) -> DataFrame:
@@ -49,35 +51,10 @@ def deviation_from_network(readings: DataFrame) -> DataFrame:
     )
 
 
-def paired_stations(x: DataFrame, min_hours: int = 168) -> DataFrame:
-    """Per unordered station pair with at least ``min_hours`` shared hours of ``x`` (station,
-    datetime_utc, x): shared hours, Pearson correlation (NULL if either side is constant), mean
-    absolute difference and the mean of the first minus the second.
-
-    The hourly series are joined on the hour and reduced to per-pair sums right
-    after the join (partial aggregation in the same stage), so what crosses the
-    shuffle is one row of sums per pair and task, not one per pair and hour.
-    """
-    a, b = x.alias("a"), x.alias("b")
-    j = a.join(b, (F.col("a.datetime_utc") == F.col("b.datetime_utc")) & (F.col("a.station") < F.col("b.station")))
-    xa, xb = F.col("a.x"), F.col("b.x")
-    g = j.groupBy(F.col("a.station").alias("station_a"), F.col("b.station").alias("station_b")).agg(
-        F.count(F.lit(1)).alias("common_hours"),
-        F.corr(xa, xb).alias("_corr"),
-        F.stddev_pop(xa).alias("_sa"),
-        F.stddev_pop(xb).alias("_sb"),
-        F.avg(F.abs(xa - xb)).alias("mean_abs_diff"),
-        F.avg(xa - xb).alias("mean_diff"),
-    )
-    corr = F.when((F.col("_sa") > 0) & (F.col("_sb") > 0), F.col("_corr"))
-    return g.filter(F.col("common_hours") >= min_hours).select(
-        "station_a", "station_b", "common_hours", corr.alias("correlation"), "mean_abs_diff", "mean_diff"
-    )
-
-
 def station_similarity(readings: DataFrame, min_hours: int = 168) -> DataFrame:
     """How alike every station pair is: :func:`paired_stations` over hourly temperatures."""
-    return paired_stations(hourly_temperature(readings), min_hours).drop("mean_diff")
+    x = written(readings.sparkSession, hourly_temperature(readings), "hourly-temperature")
+    return paired_stations(x, min_hours).drop("mean_diff")
 
 
 def similar_groups(spark: SparkSession, similarity: DataFrame, min_corr: float = 0.98, max_abs_diff: float = 0.5) -> DataFrame:
