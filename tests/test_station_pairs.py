@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 import pytest
 
-from stationkit.operators import station_pairs
+from stationkit.operators import outages, station_pairs
 
 
 def test_sums_over_common_hours():
@@ -37,3 +37,11 @@ def test_every_pair_once_whatever_the_blocks(spark, monkeypatch, blocks):
         assert r.common_hours == len(common)
         assert r.mean_abs_diff == pytest.approx(np.abs(u - v).mean()) and r.mean_diff == pytest.approx((u - v).mean())
         assert r.correlation is None if r.station_b == "s6" else r.correlation == pytest.approx(np.corrcoef(u, v)[0, 1])
+
+def test_absent_hours_look_up_neighbours_by_period(spark):
+    # Invented: A lacks three hours; B, the better neighbour, reports in one of them and C in two.
+    series = spark.createDataFrame([("B", 0, [5], [1.0]), ("C", 0, [5, 6], [2.0, 3.0])], "station string, period bigint, hours array<int>, values array<double>")
+    absent = spark.createDataFrame([("A", 0, [5, 6, 7])], "station string, period bigint, hours array<int>")
+    near = spark.createDataFrame([("A", "C", 2, 0.5, 0.8), ("A", "B", 1, 0.25, 0.9)], "station string, neighbour string, rank int, offset double, correlation double")
+    got = sorted(tuple(r) for r in outages.estimated(absent, series, near).collect())
+    assert got == [("A", 5, 1.25, "B", 0.9), ("A", 6, 3.5, "C", 0.8), ("A", 7, None, None, None)]
