@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 import pytest
 
-from stationkit.operators import outages, station_pairs
+from stationkit.operators import network, outages, station_pairs
 
 
 def test_sums_over_common_hours():
@@ -45,3 +45,12 @@ def test_absent_hours_look_up_neighbours_by_period(spark):
     near = spark.createDataFrame([("A", "C", 2, 0.5, 0.8), ("A", "B", 1, 0.25, 0.9)], "station string, neighbour string, rank int, offset double, correlation double")
     got = sorted(tuple(r) for r in outages.estimated(absent, series, near).collect())
     assert got == [("A", 5, 1.25, "B", 0.9), ("A", 6, 3.5, "C", 0.8), ("A", 7, None, None, None)]
+
+
+def test_copies_of_a_station_form_a_group(spark):
+    # Invented readings: b and c repeat a, d runs against it.
+    start = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    rows = [(s, start + timedelta(hours=h), float(h % 24 if s != "d" else -(h % 24))) for s in "cbad" for h in range(200)]
+    readings = spark.createDataFrame(rows, "station string, datetime_utc timestamp, temperature double")
+    got = network.similar_groups(spark, network.station_similarity(readings)).collect()
+    assert sorted(tuple(r) for r in got) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3)]
