@@ -137,7 +137,7 @@ class LeakFinder:
             edited = [self._edited(rng, n) + tail.tolist() for n, tail in zip(picks, tails)]
             trials.append([picks, edited, np.zeros(len(picks), bool)])
         while any(found.mean() < recall for *_, found in trials):
-            coins = rng.integers(0, 2, (self._steps(self.longest) + 1, len(self.vocabulary) + 1)).astype(np.int64)
+            coins = rng.integers(0, 2, (self._steps(self.longest) + 1, len(self.vocabulary) + 1)).astype(np.int8)
             self.walks.append(coins)
             for (shortest, _, own), tables, (picks, edited, found) in zip(self.classes, self.tables, trials):
                 if found.mean() >= recall:

@@ -76,3 +76,9 @@ def test_odd_rows(spark):
     assert sorted(r.doc_id for r in bl.clean_documents(df, bench).collect()) == [1, 2, 6]
     assert bl.leaked_items(df, bench.limit(0)).count() == 0 and bl.clean_documents(df, bench.limit(0)).count() == 7
     assert bl.leaked_items(df.limit(0), bench).count() == 0
+
+
+def test_every_task_gets_a_small_index():
+    # Invented items; a walk's coin needs one byte.
+    finder = bl.LeakFinder([(n, " ".join(f"w{n * k}" for k in range(1, 30))) for n in range(40)])
+    assert finder.walks and all(coins.nbytes == coins.size for coins in finder.walks)
