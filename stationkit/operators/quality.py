@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationkit.config import ALL_STATIONS, MEASURES
@@ -31,19 +31,6 @@ def measures_long(df: DataFrame, measures: Sequence[str] = MEASURES, with_flags:
     return df.select("station", F.explode(F.array(*items)).alias("x")).select("station", "x.column", "x.value", "x.flag")
 
 
-def _scope_rows(long: DataFrame, aggs: list[Column]) -> DataFrame:
-    """Aggregate per (station, column) and per column over all stations in one pass
-    (a rollup; the empty grand-total set is discarded)."""
-    g = long.rollup("column", "station").agg(*aggs, F.grouping("station").alias("_all"), F.grouping("column").alias("_none"))
-    g = g.filter(F.col("_none") == 0)
-    return g.withColumns(
-        {
-            "scope": F.when(F.col("_all") == 1, F.lit("all")).otherwise(F.lit("station")),
-            "station": F.when(F.col("_all") == 1, F.lit(ALL_STATIONS)).otherwise(F.col("station")),
-        }
-    )
-
-
 def exact_quantiles(counted: DataFrame, shares: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Exact quantiles per ``column`` of values counted in ``n``, linear between order statistics,
     as an array ``q``.
@@ -125,19 +112,27 @@ def quality_report(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFra
 
 def approx_quantiles(df: DataFrame, measures: Sequence[str] = MEASURES, accuracy: int = 10000) -> DataFrame:
     """Approximate q1, median, q3 and exact non-NULL count per (station, measure) and
-    over all stations, with a fixed-size sketch per group (rank error ~ n/accuracy)."""
-    long = measures_long(df, measures, with_flags=False).filter(F.col("value").isNotNull())
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"),
-    ]
-    g = _scope_rows(long, aggs)
-    return g.select(
+    over all stations, with a fixed-size sketch per group (rank error ~ n/accuracy).
+
+    Each reading stays one row with all its measures: with many stations, Spark sorts the rows
+    before it sketches them, and a row per measure and scope would make that many times larger.
+    """
+    sketches = F.array(*[
+        F.struct(
+            F.lit(m).alias("measure"),
+            F.count(m).alias("n"),
+            F.percentile_approx(m, [0.25, 0.5, 0.75], accuracy).alias("q"),
+        )
+        for m in measures
+    ]).alias("_x")
+    per_station = df.groupBy("station").agg(sketches).select(F.lit("station").alias("scope"), "station", F.explode("_x").alias("x"))
+    overall = df.agg(sketches).select(F.lit("all").alias("scope"), F.lit(ALL_STATIONS).alias("station"), F.explode("_x").alias("x"))
+    return per_station.unionByName(overall).filter("x.n > 0").select(
         "scope",
         "station",
-        F.col("column").alias("measure"),
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+        "x.measure",
+        "x.n",
+        F.col("x.q")[0].alias("q1"),
+        F.col("x.q")[1].alias("median"),
+        F.col("x.q")[2].alias("q3"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stationkit.config import MEASURES
 from stationkit.functions.text import FIELD_PATTERN
+from stationkit.operators.quality import approx_quantiles
 from stationkit.plans import logger_jobs as lj
 from stationkit.plans import network_jobs as nj
 from stationkit.plans import pipelines as pl
@@ -156,3 +157,14 @@ def test_streams_read_tables_stored_as_folders(spark, small, scratch, job):
     spark.read.parquet(os.path.join(small, "readings.parquet")).repartition(3).write.parquet(os.path.join(scratch, "readings.parquet"))
     got, want = job(spark, scratch), job(spark, small)
     assert got.count() == want.count() > 0 and got.columns == want.columns
+
+
+def test_approx_quantiles_keep_one_row_per_reading(spark):
+    rows = [(f"s{i % 3}", float(i), None if i % 2 else 1.0) for i in range(300)]
+    got = approx_quantiles(spark.createDataFrame(rows, "station string, temperature double, rain double"), ["temperature", "rain"])
+    found = {(r.scope, r.station, r.measure): (r.n, r.q1, r.median, r.q3) for r in got.collect()}
+    assert found["all", "ALL_STATIONS", "temperature"] == (300, 74.0, 149.0, 224.0)
+    assert found["station", "s1", "temperature"] == (100, 73.0, 148.0, 223.0) and found["station", "s1", "rain"] == (50, 1.0, 1.0, 1.0)
+    # Rows are sorted and spilled below the aggregates if there are many stations, so none may be multiplied there.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and plan.rindex("Generate") < plan.rindex("Aggregate")
