@@ -37,7 +37,7 @@ from stationkit.config import (
 )
 from stationkit.functions.numeric import clip
 from stationkit.functions.weather import relative_humidity
-from stationkit.operators.series import CHUNK, CSIZE, LPOS, POS, add_positions, nearest_anchors, with_offset_values
+from stationkit.operators.gap_values import with_gap_values
 
 KEY = ["station"]
 ORDER = ["datetime_utc", "reading_id"]
@@ -85,32 +85,6 @@ def gate_report(timed: DataFrame, measures: Sequence[str] = MEASURES, gate_perce
     )
 
 
-def _interpolate(m: str, limit: int) -> Column:
-    p, n = F.col(f"{m}_prev"), F.col(f"{m}_next")
-    pos = F.col(POS).cast("long")
-    t = F.unix_micros(F.col("datetime_utc")).cast("double")
-    near = (p.isNotNull() & (pos - p["_pos"] <= limit)) | (n.isNotNull() & (n["_pos"] - pos <= limit))
-    both = F.when(n["t"] == p["t"], n["v"]).otherwise(
-        p["v"] + (n["v"] - p["v"]) * (t - p["t"]) / (n["t"] - p["t"])
-    )
-    value = F.when(p.isNotNull() & n.isNotNull(), both).when(p.isNotNull(), p["v"]).otherwise(n["v"])
-    return F.when(F.col(m).isNull() & F.col(f"_ok_{m}") & near, value).otherwise(F.col(m))
-
-
-def _interpolated_at(p: Column, n: Column, t: Column) -> Column:
-    """Tier-1 value at time ``t`` between anchors ``p`` and ``n`` (or the single one)."""
-    both = F.when(n["t"] == p["t"], n["v"]).otherwise(p["v"] + (n["v"] - p["v"]) * (t - p["t"]) / (n["t"] - p["t"]))
-    return F.when(p.isNotNull() & n.isNotNull(), both).when(p.isNotNull(), p["v"]).otherwise(n["v"])
-
-
-def _pick(prefix: str, k: Column, most: int) -> Column:
-    """Column ``<prefix><k>`` for a per-row offset k in 1..most."""
-    out = F.lit(None).cast("double")
-    for i in range(most, 0, -1):
-        out = F.when(k == i, F.col(f"{prefix}{i}")).otherwise(out)
-    return out
-
-
 def impute_stages(
     timed: DataFrame,
     measures: Sequence[str] = MEASURES,
@@ -120,60 +94,25 @@ def impute_stages(
     backward_rows: int = BACKWARD_FILL_ROWS,
     carry: Sequence[str] = CARRY_MEASURES,
     gate_percent: float = MISSING_GATE_PERCENT,
-    chunk_unit: str = "day",
-    materialize: bool = True,
+    chunk_unit: str = "month",
     gate: DataFrame | None = None,
 ) -> DataFrame:
     """Series rows with every stage of every measure: ``<m>`` (input), ``<m>__t1``,
     ``<m>__t2``, ``<m>__t3`` and ``_ok_<m>`` (gate).  ``timed`` must hold only
     rows with a timestamp and NaN already NULL.
 
-    All tiers come from one windowed pass.  A NULL that tier 1 leaves lies more
-    than ``interpolate_rows`` from both neighbouring values, so the nearest
-    tier-1 values around it are exactly ``interpolate_rows`` inside its gap: at
-    ``n0 + 3`` and ``n1 - 3``.  Their values follow from the two anchors and the
-    timestamps at those rows, which sit a fixed 1-6 rows before or 1-3 rows after
-    the row (see :func:`~stationkit.operators.series.with_offset_values`).
+    Tiers 1 and 2 come from one pass over the sorted rows of each station and ``chunk_unit``
+    (see :func:`~stationkit.operators.gap_values.with_gap_values`).  ``timed`` is read more than once.
 
     ``gate`` gives the gate (station and ``_ok_<m>``) if ``timed`` is only a part of the series.
-    With ``materialize`` set, the positioned rows are written once to the shared
-    folder: the window pass and the two small per-chunk summaries all read that
-    table instead of recomputing the positions.
     """
-    from stationkit.session import written
-
     gate = gate_table(timed, measures, gate_percent) if gate is None else gate
-    d = add_positions(timed, KEY, ORDER, chunk_unit, gate.select(*KEY, *[f"_ok_{m}" for m in measures]))
-    d = d.withColumn("_t", F.unix_micros(F.col("datetime_utc")).cast("double"))
-    if materialize:
-        d = written(timed.sparkSession, d, "impute-positions")
-    anchors = {m: (F.col(m).isNotNull(), {POS: F.col(POS), "t": F.col("_t"), "v": F.col(m)}) for m in measures}
-    d = nearest_anchors(d, KEY, ORDER, anchors)
     carried = [m for m in measures if m in carry]
-    if carried:
-        d = with_offset_values(d, KEY, ORDER, "_t", forward_rows, backward_rows, "_t_")
-    d = d.withColumns({stage(m, "t1"): _interpolate(m, interpolate_rows) for m in measures})
-    pos = F.col(POS)
-    t2 = {}
-    for m in measures:
-        v1 = F.col(stage(m, "t1"))
-        if m not in carried:
-            t2[stage(m, "t2")] = v1
-            continue
-        p, n = F.col(f"{m}_prev"), F.col(f"{m}_next")
-        todo = v1.isNull() & F.col(f"_ok_{m}")
-        back = pos - p["_pos"]
-        ahead = n["_pos"] - pos
-        fwd = todo & p.isNotNull() & (back <= interpolate_rows + forward_rows)
-        bwd = todo & n.isNotNull() & (ahead <= interpolate_rows + backward_rows)
-        fwd_value = _interpolated_at(p, n, _pick("_t_b", back - interpolate_rows, forward_rows))
-        bwd_value = _interpolated_at(p, n, _pick("_t_a", ahead - interpolate_rows, backward_rows))
-        t2[stage(m, "t2")] = F.when(fwd, fwd_value).when(bwd, bwd_value).otherwise(v1)
-    d = d.withColumns(t2)
-    d = d.withColumns(rule_fills(d, measures, source="t2"))
-    helpers = [f"{m}_{s}" for m in measures for s in ("prev", "next")]
-    helpers += [f"_t_b{k}" for k in range(1, forward_rows + 1)] + [f"_t_a{k}" for k in range(1, backward_rows + 1)]
-    return d.drop(*[c for c in helpers if c in d.columns], "_t", POS, CHUNK, LPOS, CSIZE)
+    d = with_gap_values(
+        timed, gate, ORDER, measures, carried, limit=interpolate_rows, forward=forward_rows, backward=backward_rows, unit=chunk_unit
+    )
+    d = d.withColumns({stage(m, "t2"): F.col(stage(m, "t1")) for m in measures if m not in carried})
+    return d.withColumns(rule_fills(d, measures, source="t2"))
 
 
 def rule_fills(d: DataFrame, measures: Sequence[str], source: str | None) -> dict[str, Column]:

@@ -44,17 +44,14 @@ def with_key_values(df: DataFrame, values: DataFrame, key: Sequence[str], time_c
     return d.join(d.select(*key, CHUNK).distinct().join(values, list(key)), [*key, CHUNK]).drop(CHUNK)
 
 
-def add_positions(
-    df: DataFrame, key: Sequence[str], order: Sequence[str], unit: str = "day", per_key: DataFrame | None = None
-) -> DataFrame:
+def add_positions(df: DataFrame, key: Sequence[str], order: Sequence[str], unit: str = "day") -> DataFrame:
     """Add ``_chunk``, ``_pos`` (the 1-based position of the row in its key's
     series), ``_lpos`` (position inside the chunk) and ``_csize`` (rows in the chunk).
 
     Positions are a row number inside (key, chunk) plus the row count of the
     key's earlier chunks.  The counts come from a plain aggregate of the input
     (not of the windowed rows), and the small offset table is joined back on
-    (key, chunk), which keeps the windowed side's partitioning and order.  The columns of
-    ``per_key``, a table with one row per key, come along with it.
+    (key, chunk), which keeps the windowed side's partitioning and order.
     """
     d = with_chunk(df, order[0], unit)
     local = F.row_number().over(Window.partitionBy(*key, CHUNK).orderBy(*order))
@@ -63,8 +60,6 @@ def add_positions(
     offsets = counts.select(*key, CHUNK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     d = d.withColumn(LPOS, local)
     offsets = offsets.join(counts.select(*key, CHUNK, F.col("_n").alias(CSIZE)), [*key, CHUNK])
-    if per_key is not None:
-        offsets = offsets.join(per_key, list(key))
     return d.join(offsets, [*key, CHUNK]).withColumn(POS, F.col("_off") + F.col(LPOS)).drop("_off")
 
 
@@ -149,39 +144,3 @@ def previous_across_chunks(df: DataFrame, key: str, time_col: str, unit: str = "
         .withColumn("_prev", F.coalesce("_prev_in", "_prev_chunk"))
         .drop("_prev_in", "_prev_chunk", CHUNK)
     )
-
-
-def with_offset_values(
-    df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, back: int, ahead: int, prefix: str
-) -> DataFrame:
-    """Add ``<prefix>b<k>`` (``value`` k rows earlier in the series, k = 1..back) and
-    ``<prefix>a<k>`` (k rows later, k = 1..ahead); NULL beyond the series ends.
-
-    Inside a chunk these are plain ``lag``/``lead``.  Rows near a chunk border
-    read from a small per-chunk table holding the values just before and after
-    the chunk, built from each chunk's first ``ahead`` and last ``back`` rows (a
-    bounded handful per chunk) and its neighbours up to ``max(back, ahead)``
-    chunks away.  ``df`` must carry ``_chunk``, ``_lpos`` and ``_csize`` (see
-    :func:`add_positions`).
-    """
-    part = [*key, CHUNK]
-    lp, cs, v = F.col(LPOS), F.col(CSIZE), F.col(value)
-    edge = df.filter((lp <= ahead) | (lp > cs - back)).groupBy(*part).agg(
-        F.sort_array(F.collect_list(F.when(lp <= ahead, F.struct(lp.alias("i"), v.alias("v"))))).alias("_head"),
-        F.sort_array(F.collect_list(F.when(lp > cs - back, F.struct(lp.alias("i"), v.alias("v")))), asc=False).alias("_tail"),
-    )
-    edge = edge.select(*part, F.transform("_head", lambda x: x["v"]).alias("_head"), F.transform("_tail", lambda x: x["v"]).alias("_tail"))
-    w = Window.partitionBy(*key).orderBy(CHUNK)
-    reach = max(back, ahead)
-    empty = F.array().cast(edge.schema["_head"].dataType)
-    after = F.concat(*[F.coalesce(F.lead("_head", k).over(w), empty) for k in range(1, reach + 1)])
-    before = F.concat(*[F.coalesce(F.lag("_tail", k).over(w), empty) for k in range(1, reach + 1)])
-    edges = edge.select(*part, F.slice(after, 1, ahead).alias("_after"), F.slice(before, 1, back).alias("_before"))
-    d = df.join(edges, part, "left")
-    ordered = Window.partitionBy(*part).orderBy(*order)
-    cols = {}
-    for k in range(1, back + 1):
-        cols[f"{prefix}b{k}"] = F.when(lp > k, F.lag(value, k).over(ordered)).otherwise(F.get(F.col("_before"), (F.lit(k) - lp).cast("int")))
-    for k in range(1, ahead + 1):
-        cols[f"{prefix}a{k}"] = F.when(lp + k <= cs, F.lead(value, k).over(ordered)).otherwise(F.get(F.col("_after"), (lp + k - cs - 1).cast("int")))
-    return d.withColumns(cols).drop("_after", "_before")

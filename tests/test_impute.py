@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -177,3 +178,28 @@ def test_gap_runs_match_row_by_row(spark, data_root):
                              g["datetime_utc"][i - 1] if i > 0 else None, g["datetime_utc"][j + 1] if j + 1 < len(g) else None))
                 i = j + 1
     assert_same(got, pd.DataFrame(rows, columns=got.columns))
+
+
+def test_gaps_over_chunk_borders_in_one_pass(spark):
+    rng = np.random.default_rng(0)
+    rows = []
+    for st, minutes in (("A", 700), ("B", 45)):
+        missing = np.repeat(rng.random(60) < 0.2, rng.integers(1, 16, 60))
+        for i, gone in enumerate(missing):
+            t = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=minutes * (i - i % 2))
+            rows.append((len(rows), st, t, None if gone else float(i % 17), 50.0, 0.0, None if gone else 1.0, 10.0, 5.0, 5.0))
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = impute_stages(df, chunk_unit="day")
+    # Windows with the nearest values of every measure took most of the time.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and plan.count("MapInArrow") == 2
+    alone = to_pandas(impute_stages(df, chunk_unit="year"))
+    assert_same(to_pandas(got), alone[got.columns])
+    want = brute.stages(_pdf(df))
+    cols = ["reading_id", *[f"{m}__{s}" for m in ("temperature", "rain") for s in ("t1", "t2")]]
+    assert_same(alone[cols], want[cols])
+
+
+def test_summary_fills_gaps_once(spark, data_root):
+    got = rj.imputation_summary(spark, os.path.join(data_root, "sf0.001"))
+    assert "MapInArrow" not in got._jdf.queryExecution().optimizedPlan().toString()
