@@ -141,7 +141,7 @@ def with_gap_values(
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in _whole_chunks(batches):
             # A chunk begins with its surroundings, which stand for a row before its first one.
-            border = t[AROUND].is_valid().to_numpy()
+            border = pc.greater(pc.list_value_length(t[AROUND]), 0).to_numpy()
             starts = np.flatnonzero(border)
             known = t[AROUND].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(starts), -1)
             near_before, near_after, before, after, ok = np.split(
@@ -197,6 +197,8 @@ def with_gap_values(
     added = [f"{m}__t1" for m in measures] + [f"{m}__t2" for m in measures if m in carried] + oks
     rows = d.unionByName(around, allowMissingColumns=True).repartition("station", CHUNK)
     rows = rows.sortWithinPartitions("station", CHUNK, F.col(AROUND).isNull(), *order)
+    # Empty, not NULL: on the way to Arrow, a row goes through all NULL arrays in front of it.
+    rows = rows.withColumn(AROUND, F.coalesce(AROUND, F.array().cast("array<double>")))
     schema = StructType([f for f in rows.schema if f.name not in (AROUND, CHUNK)])
     for name in added:
         schema = schema.add(name, BooleanType() if name in oks else DoubleType())

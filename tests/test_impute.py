@@ -203,3 +203,19 @@ def test_gaps_over_chunk_borders_in_one_pass(spark):
 def test_summary_fills_gaps_once(spark, data_root):
     got = rj.imputation_summary(spark, os.path.join(data_root, "sf0.001"))
     assert "MapInArrow" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_reach_the_fill_without_null_arrays(spark, monkeypatch):
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, "A", start + dt.timedelta(days=i), *[None if i % 9 == 4 else float(i)] * len(MEASURES)) for i in range(90)]
+    df, sent = spark.createDataFrame(rows, SCHEMA), []
+    plain = type(df).mapInArrow
+
+    def noted(self, *args, **kwargs):
+        sent.append(self)
+        return plain(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(df), "mapInArrow", noted)
+    assert impute_stages(df).filter("temperature__t1 is null").count() == 0
+    arrays = [(d, c) for d in sent for c, kind in d.dtypes if kind.startswith("array")]
+    assert arrays and all(d.filter(d[c].isNull()).isEmpty() for d, c in arrays)
