@@ -25,12 +25,13 @@ def _reached(marked: Column, measures: Sequence[str]) -> Column:
     """Days from which a marked day is reached without a day in between that has a value, for
     some measure.  ``_n_<m>`` counts the station's days with a value up to and including each day."""
     past = Window.partitionBy("station").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ahead = Window.partitionBy("station").orderBy(CHUNK).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Backwards, as a frame that runs to the end is gone through again for every row.
+    ahead = Window.partitionBy("station").orderBy(F.col(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = F.lit(False)
     for m in measures:
         upto, before = F.col(f"_n_{m}"), F.col(f"_n_{m}") - F.col(f"_has_{m}")
         back = before - F.last(F.when(marked, upto), ignorenulls=True).over(past)
-        on = F.first(F.when(marked, before), ignorenulls=True).over(ahead) - upto
+        on = F.last(F.when(marked, before), ignorenulls=True).over(ahead) - upto
         out = out | F.coalesce(back <= 0, F.lit(False)) | F.coalesce(on <= 0, F.lit(False))
     return out
 

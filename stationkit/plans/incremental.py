@@ -53,6 +53,10 @@ FLAGS = [f"{m}_imputed" for m in MEASURES]
 IMPUTED_COLUMNS = ["reading_id", "station", "datetime_utc", *MEASURES, *FLAGS]
 
 
+def _with_all_flags(imputed: DataFrame) -> DataFrame:
+    return imputed.withColumns({f: F.lit(None).cast("tinyint") for f in FLAGS if f not in imputed.columns})
+
+
 def _imputed_again(spark: SparkSession, readings: DataFrame, since: datetime | None) -> DataFrame:
     """Imputed rows of ``readings`` that can differ from those without the ones landed after
     ``since`` (None: all rows), with every flag column."""
@@ -65,8 +69,7 @@ def _imputed_again(spark: SparkSession, readings: DataFrame, since: datetime | N
     rows = with_chunk(readings, "datetime_utc").join(written(spark, days, "touched-days"), ["station", CHUNK]).drop(CHUNK)
     untimed = readings.filter(~timed & (F.lit(everything) | is_new)).withColumn("touched", F.lit(True))
     rows = written(spark, rows.unionByName(untimed), "touched-readings")
-    out = impute(rows, flagged=flagged, gate=written(spark, gate, "gate")).filter("touched")
-    return out.withColumns({f: F.lit(None).cast("tinyint") for f in FLAGS if f not in out.columns})
+    return _with_all_flags(impute(rows, flagged=flagged, gate=written(spark, gate, "gate")).filter("touched"))
 
 
 def refresh_imputed(spark: SparkSession, readings: DataFrame, table_path: str) -> DataFrame:
@@ -76,11 +79,21 @@ def refresh_imputed(spark: SparkSession, readings: DataFrame, table_path: str) -
     The table holds every reading's landing time, so the latest of them tells the next run where
     to go on.  Only the days that late readings can reach are imputed again, and only rows that
     differ by over 1e-9 or in a flag are stored, by UTC month.
+
+    The first run imputes all readings straight into the table, and what it returns is read from
+    there: use it before the next run.
     """
-    stored_before = stored.is_stored(spark, table_path)
-    since = stored.read(spark, table_path).agg(F.max("received_at")).first()[0] if stored_before else None
-    fresh = _imputed_again(spark, readings, since).select(*IMPUTED_COLUMNS, "received_at")
-    fresh = fresh.withColumn("_month", F.coalesce(F.date_format("datetime_utc", "yyyy-MM"), F.lit("untimed")))
+    month = F.coalesce(F.date_format("datetime_utc", "yyyy-MM"), F.lit("untimed"))
+    run = F.unix_micros(F.lit(readings.agg(F.max("received_at")).first()[0]).cast("timestamp"))
+    if not stored.has_rows(spark, table_path):
+        rows = _with_all_flags(impute(readings)).select(*IMPUTED_COLUMNS, "received_at", month.alias("_month"), run.alias("_run"))
+        # Whole rows are only compared if some share an id.
+        if readings.groupBy("reading_id").count().filter("count > 1").count():
+            rows = stored.latest_per_key(rows, ["reading_id"], ["_run"])
+        stored.fill(spark, table_path, rows, ["_month"])
+        return stored.read(spark, table_path).select(*IMPUTED_COLUMNS, F.lit("new").alias("change"))
+    since = stored.read(spark, table_path).agg(F.max("received_at")).first()[0]
+    fresh = _imputed_again(spark, readings, since).select(*IMPUTED_COLUMNS, "received_at", month.alias("_month"))
     if since is None:
         changes = fresh.withColumn("change", F.lit("new"))
     else:
@@ -97,7 +110,6 @@ def refresh_imputed(spark: SparkSession, readings: DataFrame, table_path: str) -
         change = F.when(F.col("_old").isNull(), "new").when(~same, "revised")
         changes = fresh.join(old, "reading_id", "left").withColumn("change", change).filter("change is not null").drop("_old")
     changes = written(spark, changes, "imputed-changes")
-    run = F.unix_micros(F.lit(readings.agg(F.max("received_at")).first()[0]).cast("timestamp"))
     stored.merge_latest(spark, table_path, changes.drop("change").withColumn("_run", run), ["reading_id"], ["_run"], "_month")
     return changes.select(*IMPUTED_COLUMNS, "change")
 

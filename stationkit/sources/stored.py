@@ -106,13 +106,35 @@ def merge_latest(
     replace_partitions(spark, path, latest_per_key(rows, key, order), [partition_col])
 
 
-def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_cols: Sequence[str]) -> None:
-    """Replace the partitions present in ``rows``, which may be read from the table itself, and
-    keep the others."""
+def _staged(spark: SparkSession, path: str, rows: DataFrame, partition_cols: Sequence[str]) -> str:
     if not is_stored(spark, path):
         rows.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/schema")
     finish_overwrites(spark, path)
     staging = f"{path}/staging/{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_cols).parquet(staging)
+    return staging
+
+
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_cols: Sequence[str]) -> None:
+    """Replace the partitions present in ``rows``, which may be read from the table itself, and
+    keep the others."""
+    staging = _staged(spark, path, rows, partition_cols)
     _overwrite(spark, path, staging)
     remove_own(spark, staging)
+
+
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether any change has put rows into the table at ``path``, finished or not."""
+    return exists(spark, f"{path}/rows") or bool(_matching(spark, f"{path}/staging/*/_SUCCESS"))
+
+
+def fill(spark: SparkSession, path: str, rows: DataFrame, partition_cols: Sequence[str]) -> None:
+    """Put the first rows into the table at ``path``.  Nothing has to be kept, so the staged files
+    are moved into the table instead of being written a second time."""
+    if has_rows(spark, path):
+        raise FileExistsError(f"the table at {path} has rows")
+    staging = _staged(spark, path, rows, partition_cols)
+    fs, source = _fs(spark, staging)
+    if not fs.rename(source, _fs(spark, f"{path}/rows")[1]):
+        _overwrite(spark, path, staging)
+        remove_own(spark, staging)

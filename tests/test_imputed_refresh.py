@@ -94,3 +94,11 @@ def test_refresh_of_made_up_series(spark, scratch, seed, late, monkeypatch):
     assert_same(got, differences(full(old), new))
     assert_same(to_pandas(stored.read(spark, table).select(*incremental.IMPUTED_COLUMNS)), new)
     assert incremental.refresh_imputed(spark, r, table).count() == 0
+
+
+def test_first_run_keeps_one_row_of_a_repeated_id(spark, scratch):
+    schema = "reading_id bigint, station string, datetime_utc timestamp, " + ", ".join(f"{m} double" for m in MEASURES) + ", received_at timestamp"
+    rows = made_up(1, False)[:50]
+    table = os.path.join(scratch, "table")
+    first = incremental.refresh_imputed(spark, spark.createDataFrame(rows + rows[:5], schema), table)
+    assert sorted(r[0] for r in first.select("reading_id").collect()) == [r[0] for r in rows]

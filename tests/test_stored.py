@@ -74,3 +74,29 @@ def test_empty_table(spark, scratch):
     assert _stored(spark, path) == []
     _merge(spark, path, [(1, "a", 1, "x")])
     assert _stored(spark, path) == [(1, "a", 1, "x")]
+
+
+def test_first_rows_are_written_once(spark, scratch, monkeypatch):
+    path, write, targets = os.path.join(scratch, "table"), DataFrameWriter.parquet, []
+
+    def noted(self, target, *args, **kwargs):
+        targets.append(target.removeprefix(path).split("/")[1])
+        write(self, target, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(DataFrameWriter, "parquet", noted)
+        stored.fill(spark, path, _rows(spark, FIRST), ["part"])
+    assert targets == ["schema", "staging"]
+    assert _stored(spark, path) == FIRST
+    _merge(spark, path, SECOND)
+    assert _stored(spark, path) == MERGED
+    with pytest.raises(FileExistsError):
+        stored.fill(spark, path, _rows(spark, FIRST), ["part"])
+
+
+def test_a_fill_stopped_before_its_rows_are_staged_changes_nothing(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "table")
+    _stopped_merge(spark, path, FIRST, monkeypatch, "staging")
+    assert not stored.has_rows(spark, path)
+    stored.fill(spark, path, _rows(spark, FIRST), ["part"])
+    assert _stored(spark, path) == FIRST
